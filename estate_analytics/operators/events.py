@@ -10,7 +10,7 @@ is set by sorting inside the arrays, never by a global sort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estate_analytics.functions.dates import roc_to_date
@@ -36,26 +36,35 @@ def dated_city_rows(
     return drop_label_rows(known_cities(rows, path_col, names)).withColumn("date", roc_to_date("roc_date"))
 
 
-def high_rise_rows(
-    rows: DataFrame,
+def high_rise_predicate(
     use: str = RESIDENTIAL_USE,
     building_type: str = HIGH_RISE_TYPE,
     low_rise: list[str] = LOW_RISE_LABELS,
-    path_col: str = "source_file",
-    names: dict[str, str] = CITY_NAMES,
-) -> DataFrame:
-    """Residential high-rise sale rows of the known cities, one per sale.
+) -> Column:
+    """Residential high-rise sale: use equals ``use``, the type contains
+    ``building_type`` and the floor label is neither NULL nor low-rise.
 
-    Use equals ``use``, the building type contains ``building_type`` and the
-    floor label is neither NULL nor a low-rise label; all on the stored text.
+    All tests are on the stored text, without trimming or folding.
     """
-    kept = rows.filter(
+    return (
         (F.col("main_use") == use)
         & like_contains("building_state", building_type)
         & F.col("total_floors").isNotNull()
         & ~F.col("total_floors").isin(low_rise)
     )
-    return dated_city_rows(kept, path_col, names)
+
+
+def high_rise_rows(
+    rows: DataFrame, path_col: str = "source_file", names: dict[str, str] = CITY_NAMES
+) -> DataFrame:
+    """Residential high-rise sale rows of the known cities, one per sale, dated."""
+    return dated_city_rows(rows.filter(high_rise_predicate()), path_col, names)
+
+
+def high_rise_stored_rows(stored: DataFrame, names: dict[str, str] = CITY_NAMES) -> DataFrame:
+    """The same sales from store rows, which already carry ``city_code`` and ``city``."""
+    kept = stored.filter(F.col("city_code").isin(list(names)) & high_rise_predicate())
+    return drop_label_rows(kept).withColumn("date", roc_to_date("roc_date"))
 
 
 def distinct_events(rows: DataFrame, path_col: str = "source_file") -> DataFrame:

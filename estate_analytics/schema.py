@@ -52,3 +52,13 @@ DEFAULT_SPLIT_SEED = 42
 
 # Name pattern of the city sale members inside a season archive.
 SALE_MEMBER_GLOB = "*_lvr_land_A.csv"
+
+
+def store_schema():
+    """Schema of the store rows, partition columns (season, city_code) last."""
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    fields = [StructField(c, LongType() if c == "record_no" else StringType()) for c in STORE_COLUMNS]
+    ordered = [f for f in fields if f.name not in ("season", "city_code")]
+    ordered += [f for f in fields if f.name in ("season", "city_code")]
+    return StructType(ordered)

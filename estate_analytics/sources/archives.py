@@ -10,9 +10,11 @@ Parallelism comes from the number of archives; a single archive is one task.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,11 @@ MAX_BROADCAST_MEMBERS = 100_000
 MEMBER_SCHEMA = "path string, member string, text string"
 
 
+# The functions that run in Python workers need only the standard library and
+# pandas; shipping them by value means workers need not import this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _check_archive(content: bytes) -> tuple[list[str], str | None]:
     """Member names of a complete archive, or the reason it cannot be read."""
     import io
@@ -119,20 +126,25 @@ def archive_members(archives: DataFrame, member_glob: str = SALE_MEMBER_GLOB, in
         .agg(F.collect_list("member").alias("members"))
     )
     texts = extract_members(archives, wanted)
-    records = csv_records("text")
-    header = csv_header(F.element_at(records, 1))
-    exploded = texts.select(
+    staged = texts.select("path", "member", csv_records("text").alias("_records"))
+    staged = staged.select(
+        "path", "member", "_records", csv_header(F.element_at("_records", 1)).alias("_header")
+    )
+    exploded = staged.select(
         "path",
         "member",
-        header.alias("_header"),
-        F.posexplode(F.slice(records, 2, F.greatest(F.size(records), F.lit(1)))).alias("_pos", "_record"),
+        "_header",
+        F.posexplode(F.slice("_records", 2, F.greatest(F.size("_records"), F.lit(1)))).alias("_pos", "_record"),
+    )
+    with_fields = exploded.select(
+        "path", "member", "_header", "_pos", csv_fields("_record").alias("_fields")
     )
-    return exploded.select(
+    return with_fields.select(
         "path",
         archive_season("path").alias("season"),
         "member",
         (F.col("_pos") + 2).cast("bigint").alias("record_no"),
-        header_map(F.col("_header"), csv_fields("_record")).alias("fields"),
+        header_map(F.col("_header"), F.col("_fields")).alias("fields"),
     )
 
 

@@ -29,17 +29,19 @@ def parse_csv_text(
     The header positions are found once per file, before the records are
     exploded, so each record only indexes into its field array.
     """
-    records = csv_records(text_col)
-    header = csv_header(F.element_at(records, 1))
-    positions = {name: F.array_position(header, F.lit(h)) for h, name in columns.items()}
-    per_file = files.select(
+    # Each stage computes an expensive expression once; the optimizer does not
+    # inline an expensive column into several references of the next stage.
+    staged = files.select(*keep, csv_records(text_col).alias("_records"))
+    staged = staged.select(*keep, "_records", csv_header(F.element_at("_records", 1)).alias("_header"))
+    per_file = staged.select(
         *keep,
-        *[p.alias(f"_at_{name}") for name, p in positions.items()],
-        F.posexplode(F.slice(records, 2, F.greatest(F.size(records), F.lit(1)))).alias("_pos", "_record"),
+        *[F.array_position("_header", F.lit(h)).alias(f"_at_{name}") for h, name in columns.items()],
+        F.posexplode(F.slice("_records", 2, F.greatest(F.size("_records"), F.lit(1)))).alias("_pos", "_record"),
     )
+    names = list(columns.values())
     with_fields = per_file.select(
         *keep,
-        *[f"_at_{name}" for name in positions],
+        *[f"_at_{name}" for name in names],
         (F.col("_pos") + 2).cast("bigint").alias("record_no"),
         csv_fields("_record").alias("_fields"),
     )
@@ -48,7 +50,7 @@ def parse_csv_text(
         at = F.col(f"_at_{name}")
         return F.when(at > 0, F.try_element_at("_fields", at.cast("int"))).alias(name)
 
-    return with_fields.select(*keep, "record_no", *[value(name) for name in positions])
+    return with_fields.select(*keep, "record_no", *[value(name) for name in names])
 
 
 def csv_file_records(files: DataFrame) -> DataFrame:
