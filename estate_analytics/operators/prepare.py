@@ -31,7 +31,7 @@ def with_season(rows: DataFrame, path_col: str = "source_file") -> DataFrame:
 
 def known_cities(rows: DataFrame, path_col: str = "source_file", names: dict[str, str] = CITY_NAMES) -> DataFrame:
     """Rows of the cities in ``names`` only, tagged with their city."""
-    return tag_city(rows, path_col, names).filter(F.col("city").isNotNull())
+    return tag_city(rows, path_col, names).filter(F.col("city_code").isin(list(names)))
 
 
 def drop_label_rows(rows: DataFrame, label: str = LABEL_DISTRICT) -> DataFrame:

@@ -38,9 +38,11 @@ def distinct_searches(requests: DataFrame) -> DataFrame:
     for; searches whose count has no label (above 10^8) are dropped, since they
     can match nothing.
     """
+    # Rows with one request_id are copies, so a plain distinct (a hash
+    # aggregate) drops them; each search then counts its request ids.
     counted = (
         requests.select(*SEARCH_KEYS, "request_id")
-        .dropDuplicates(["request_id"])
+        .distinct()
         .groupBy(*SEARCH_KEYS)
         .agg(F.count(F.lit(1)).alias("requests"))
     )
@@ -54,14 +56,15 @@ def searchable_positions(rows: DataFrame) -> DataFrame:
     ).filter(F.col("district").isNotNull() & F.col("total_floors").isNotNull())
 
 
-def match_searches(searches: DataFrame, positions: DataFrame) -> DataFrame:
+def match_searches(searches: DataFrame, positions: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Join searches to positions: equal district and floor label, then the type test.
 
     The equality keys drive a hash join; the wildcard test runs on the pairs.
     One row per search and matched position with ``copies``, the number of
     rows at that position.  Searches are broadcast when a count proves them
     small; otherwise both sides shuffle on (district, label) and adaptive
-    execution splits skewed keys.
+    execution splits skewed keys.  Columns named in ``carry`` (one value per
+    search) pass through to the result.
     """
     small = broadcast_if_small(searches, MAX_BROADCAST_SEARCHES)
     joined = positions.join(
@@ -70,14 +73,10 @@ def match_searches(searches: DataFrame, positions: DataFrame) -> DataFrame:
         & (positions["total_floors"] == small["label"])
         & like_contains(positions["building_state"], small["building_type"]),
     )
-    return joined.groupBy(*SEARCH_KEYS, *POSITION).agg(F.count(F.lit(1)).alias("copies"))
+    return joined.groupBy(*SEARCH_KEYS, *carry, *POSITION).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def answer_searches(requests: DataFrame, rows: DataFrame) -> DataFrame:
     """Every logged search at once: matches per distinct search with its request count."""
-    searches = distinct_searches(requests)
-    matched = match_searches(searches.drop("requests"), searchable_positions(rows))
-    counts = searches.select(*SEARCH_KEYS, "requests")
-    return matched.join(counts, SEARCH_KEYS).select(
-        *SEARCH_KEYS, *POSITION, "copies", "requests"
-    )
+    matched = match_searches(distinct_searches(requests), searchable_positions(rows), carry=("requests",))
+    return matched.select(*SEARCH_KEYS, *POSITION, "copies", "requests")

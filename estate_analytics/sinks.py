@@ -18,9 +18,11 @@ def write_parts(documents: DataFrame, root: str, outputs: dict[int, str] = PART_
     """Write each part's documents as JSON Lines to its own folder below ``root``.
 
     A part with no document writes no output.  The documents are one row per
-    city (or city and year), so the parts present are found with a tiny
-    distinct before writing.  Returns the folders written, by part.
+    city (or city and year); they are checkpointed once to the shared folder
+    so that finding the parts present and the writes do not recompute the
+    report.  Returns the folders written, by part.
     """
+    documents = documents.checkpoint()
     present = {r["part"] for r in documents.select("part").distinct().collect()}
     written = {}
     for part, name in outputs.items():
