@@ -133,3 +133,9 @@ def archive_timeline_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return back.select(
         F.get_json_object("document", "$.city").alias("city"), "part", "document"
     )
+
+
+def unreadable_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed archives that are not complete ZIPs, by path, with the reason."""
+    landed = read_table(spark, tables_dir, "season_archives")
+    return archives.unreadable_archives(archives.archive_inventory(landed))

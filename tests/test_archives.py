@@ -109,3 +109,10 @@ def test_unreadable_archives_are_listed_and_skipped(spark):
     assert [(r.season, r.city_code, r.city, r.record_no, r.district) for r in stored] == [
         ("108S2", "A", "台北市", 2, "大安區")
     ]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
+def test_unreadable_archives_job(spark, scale):
+    got = sorted(r.path for r in ingest.unreadable_archives(spark, tables(scale)).collect())
+    expected = sorted(p for p, _, c in landed(scale) if reference.archive_texts(c, "*") is None)
+    assert got == expected and got
