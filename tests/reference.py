@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import json
 import datetime
 import fnmatch
 import io
@@ -118,3 +119,31 @@ def city_of(code: str | None) -> str | None:
 
 def is_data(values: dict) -> bool:
     return values["district"] is not None and values["district"] != LABEL_DISTRICT
+
+
+LOW_RISE = {"一層", "二層", "三層", "四層", "五層", "六層", "七層", "八層", "九層", "十層", "十一層", "十二層"}
+
+
+def timeline_documents(sales: list[dict]) -> dict[str, str]:
+    """city -> JSON document from dicts with city, roc_date, district, building_state,
+    total_floors and main_use, applying the high-rise rules."""
+    days: dict[str, dict] = {}
+    for s in sales:
+        if s["city"] is None or not is_data(s) or s["main_use"] != "住家用":
+            continue
+        if s["building_state"] is None or "住宅大樓" not in s["building_state"]:
+            continue
+        if s["total_floors"] is None or s["total_floors"] in LOW_RISE:
+            continue
+        date = roc_date(s["roc_date"])
+        days.setdefault(s["city"], {}).setdefault(date, set()).add((s["district"], s["building_state"]))
+    docs = {}
+    for city, by_date in days.items():
+        order = sorted((d for d in by_date if d is not None), reverse=True) + ([None] if None in by_date else [])
+        slots = [
+            {"date": d.isoformat() if d else None,
+             "events": [{"District": a, "building_state": b} for a, b in sorted(by_date[d])]}
+            for d in order
+        ]
+        docs[city] = json.dumps({"city": city, "time_slots": slots}, ensure_ascii=False, separators=(",", ":"))
+    return docs

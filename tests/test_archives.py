@@ -116,3 +116,13 @@ def test_unreadable_archives_job(spark, scale):
     got = sorted(r.path for r in ingest.unreadable_archives(spark, tables(scale)).collect())
     expected = sorted(p for p, _, c in landed(scale) if reference.archive_texts(c, "*") is None)
     assert got == expected and got
+
+
+def test_archive_timeline_matches_python_build(spark):
+    stored = expected_store(landed("sf0.01"))
+    columns = ["season", "city_code", "city", "path", "record_no", *RECORD_COLUMNS]
+    sales = [dict(zip(columns, row)) for row, n in stored.items() for _ in range(n)]
+    sales = [s for s in sales if s["city_code"] in "ABEFH"]
+    expected = reference.timeline_documents(sales)
+    got = {r.city: r.document for r in ingest.archive_timeline_report(spark, tables("sf0.01")).collect()}
+    assert got == expected

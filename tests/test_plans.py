@@ -41,5 +41,5 @@ def test_timeline_uses_two_exchanges(spark):
     from estate_analytics.sources.tables import read_table
 
     sales = events.high_rise_rows(read_table(spark, tables("sf0.001"), "land_rows"))
-    plan = events.timeline_documents(sales)._jdf.queryExecution().sparkPlan().toString()
-    assert plan.count("Exchange") <= 2 or plan.count("HashAggregate") + plan.count("ObjectHashAggregate") >= 4
+    plan = plan_text(events.timeline_documents(sales))
+    assert plan.count("Exchange hashpartitioning") == 2
