@@ -10,6 +10,8 @@ from hypothesis import strategies as st
 from estate_analytics.operators import events
 from estate_analytics.schema import LAND_ROW_COLUMNS
 
+# Made-up sale rows: file letters, districts, dates, floors, types and uses,
+# with near misses (trailing spaces, impossible dates, unrecognised floors).
 letters = st.sampled_from("ABEFHZ")
 districts = st.sampled_from(["大安區", "信義區", "翠堤區", "翠堤區 ", None])
 dates = st.sampled_from(["1080520", "990101", "1090229", "1080229", None, "abc"])
