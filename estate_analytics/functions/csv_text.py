@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 # A double-quoted field: any run of non-quotes or doubled quotes.  Possessive
 # quantifiers keep the regex engine from recursing once per character.
 _QUOTED = r'"(?:[^"]++|"")*+"'
-# One record and its line end; the record is group 1.
+# One record and its line end; the record is group 1.  A field is quoted, or
+# does not start with a quote (a stray quote inside it is kept as text).  The
+# lookahead stops the search from ending with an empty match at the end.
 RECORD_PATTERN = (
-    rf'((?:{_QUOTED}|[^,"\r\n][^,\r\n]*+)?+(?:,(?:{_QUOTED}|[^,"\r\n][^,\r\n]*+)?+)*+)'
+    rf'(?!\z)((?:{_QUOTED}|[^,"\r\n][^,\r\n]*+)?+(?:,(?:{_QUOTED}|[^,"\r\n][^,\r\n]*+)?+)*+)'
     r"(?:\r\n|\n|\r|\z)"
 )
 # One field of a record, at the start or right after a comma; group 1.
@@ -31,14 +33,9 @@ def _col(value: Column | str) -> Column:
 
 
 def csv_records(text: Column | str) -> Column:
-    """The raw records of a CSV text, in order, byte-order mark removed.
-
-    The search for records ends with one empty match at the end of the text,
-    which is dropped.
-    """
+    """The raw records of a CSV text, in order, byte-order mark removed."""
     body = F.regexp_replace(_col(text), "^" + BYTE_ORDER_MARK, "")
-    found = F.regexp_extract_all(body, F.lit(RECORD_PATTERN), 1)
-    return F.slice(found, 1, F.greatest(F.size(found) - 1, F.lit(0)))
+    return F.regexp_extract_all(body, F.lit(RECORD_PATTERN), 1)
 
 
 def first_record(text: Column | str) -> Column:
@@ -47,6 +44,19 @@ def first_record(text: Column | str) -> Column:
     return F.regexp_extract(body, "^" + RECORD_PATTERN, 1)
 
 
+def raw_fields(record: Column | str) -> Column:
+    """The cells of one record as written (quotes kept), split on commas outside quotes.
+
+    Records without a quote take a plain split; others the field pattern.
+    """
+    return _raw_fields(_col(record))
+
+
+def cell_value(raw: Column) -> Column:
+    """The value of one raw cell: quotes removed, doubled quotes undone, empty is NULL."""
+    return F.nullif(_unquote(raw), F.lit(""))
+
+
 def _raw_fields(record: Column) -> Column:
     return F.when(F.instr(record, '"') == 0, F.split(record, ",", -1)).otherwise(
         F.regexp_extract_all(record, F.lit(FIELD_PATTERN), 1)

@@ -11,7 +11,7 @@ from estate_analytics.schema import LAND_ROW_COLUMNS, STORE_COLUMNS
 from estate_analytics.sinks import read_parts, write_parts
 from estate_analytics.sources import archives, csv_files, store
 from estate_analytics.sources.tables import read_table
-from estate_analytics.workspace import new_run_dir
+from estate_analytics.workspace import materialize, new_run_dir
 
 SEASON_STORE_COLUMNS = [*LAND_ROW_COLUMNS, "season", "city_code"]
 
@@ -91,8 +91,8 @@ def city_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _checked_inventory(landed: DataFrame) -> DataFrame:
-    """The archive inventory, checkpointed: it feeds the error list and the winners."""
-    return archives.archive_inventory(landed).checkpoint()
+    """The archive inventory, written once: it feeds the error list and the winners."""
+    return materialize(archives.archive_inventory(landed), "archive-inventory")
 
 
 def archive_members(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estate_analytics.workspace import materialize
+
 # Output folder of each part of a split report.
 PART_OUTPUTS = {1: "result-part1", 2: "result-part2"}
 
@@ -18,11 +20,11 @@ def write_parts(documents: DataFrame, root: str, outputs: dict[int, str] = PART_
     """Write each part's documents as JSON Lines to its own folder below ``root``.
 
     A part with no document writes no output.  The documents are one row per
-    city (or city and year); they are checkpointed once to the shared folder
-    so that finding the parts present and the writes do not recompute the
+    city (or city and year); they are written once to the shared folder so
+    that finding the parts present and the writes do not recompute the
     report.  Returns the folders written, by part.
     """
-    documents = documents.checkpoint()
+    documents = materialize(documents, "report-documents")
     present = {r["part"] for r in documents.select("part").distinct().collect()}
     written = {}
     for part, name in outputs.items():

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estate_analytics.functions.csv_text import csv_fields, csv_header, csv_records, first_record
+from estate_analytics.functions.csv_text import cell_value, csv_header, csv_records, first_record, raw_fields
 from estate_analytics.functions.paths import city_code_of, city_name, path_segment
 from estate_analytics.operators.prepare import drop_label_rows
 from estate_analytics.schema import EXPECTED_HEADER, HEADER_COLUMNS, STORE_COLUMNS
@@ -43,12 +43,13 @@ def parse_csv_text(
         *keep,
         *[f"_at_{name}" for name in names],
         (F.col("_pos") + 2).cast("bigint").alias("record_no"),
-        csv_fields("_record").alias("_fields"),
+        raw_fields("_record").alias("_cells"),
     )
 
     def value(name: str):
+        # Only the cells that are kept get unquoted, in codegen'd expressions.
         at = F.col(f"_at_{name}")
-        return F.when(at > 0, F.try_element_at("_fields", at.cast("int"))).alias(name)
+        return cell_value(F.when(at > 0, F.try_element_at("_cells", at.cast("int")))).alias(name)
 
     return with_fields.select(*keep, "record_no", *[value(name) for name in names])
 
