@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from estate_analytics.functions.json import json_object
 from estate_analytics.functions.numerals import chinese_numeral, floor_label
 from estate_analytics.operators import search
 from estate_analytics.plans.sql_fragments import CITY_CASE
 from estate_analytics.schema import LAND_ROW_COLUMNS
 from estate_analytics.sinks import write_json_lines
-from estate_analytics.functions.json import json_object
 from estate_analytics.sources.tables import read_table
 from estate_analytics.workspace import new_run_dir
 
@@ -63,8 +62,8 @@ def transaction_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     rows = read_table(spark, tables_dir, "land_rows")
     found = search.search_transactions(rows, "翠堤區", "住宅大樓", 13)
-    write_json_lines(found.select(json_object(*found.columns).alias("json")), "json",
-                     new_run_dir(spark, "transaction-search"))
+    records = found.select(json_object(*found.columns).alias("json"))
+    write_json_lines(records, "json", new_run_dir(spark, "transaction-search"))
     return found
 
 
