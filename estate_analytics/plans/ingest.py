@@ -101,11 +101,10 @@ def archive_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     Archives that cannot be opened are written to an error list by path.
     """
     landed = read_table(spark, tables_dir, "season_archives")
-    inventory = _checked_inventory(landed)
-    archives.unreadable_archives(inventory).write.mode("overwrite").parquet(
+    archives.unreadable_archives(archives.archive_inventory(landed)).write.mode("overwrite").parquet(
         new_run_dir(spark, "unreadable-archives")
     )
-    return archives.archive_members(landed, inventory=inventory)
+    return archives.archive_members(landed)
 
 
 def _ingest_season_archives(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:

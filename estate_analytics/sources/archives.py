@@ -66,6 +66,28 @@ def _inventory(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["path", "modification_time", "member", "error"])
 
 
+def _complete_members(member_glob: str):
+    """Texts of the members matching ``member_glob`` of every complete archive."""
+    import fnmatch
+
+    def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import io
+        import zipfile
+
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                names, error = _check_archive(content)
+                if error is not None:
+                    continue
+                wanted = [n for n in names if fnmatch.fnmatchcase(n, member_glob)]
+                with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                    for name in wanted:
+                        text = archive.read(name).decode("utf-8-sig", errors="replace")
+                        yield pd.DataFrame({"path": [path], "member": [name], "text": [text]})
+
+    return expand
+
+
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     import io
     import zipfile
@@ -97,8 +119,10 @@ def unreadable_archives(inventory: DataFrame) -> DataFrame:
 def extract_members(archives: DataFrame, wanted: DataFrame) -> DataFrame:
     """Text of the wanted members: ``wanted`` has ``path`` and an array ``members``.
 
-    The small ``wanted`` table is joined to the archives by path (broadcast
-    when a count proves it small), so archive bytes are never shuffled.
+    ``wanted`` names the winning archives, at most one per (season, city), so
+    it stays small however many archives land; it is joined to the archives by
+    path as a broadcast (after a count proves the bound), so archive bytes are
+    never shuffled.
     """
     chosen = broadcast_if_small(wanted, MAX_BROADCAST_MEMBERS)
     joined = archives.select("path", "content").join(chosen, "path")
@@ -107,25 +131,16 @@ def extract_members(archives: DataFrame, wanted: DataFrame) -> DataFrame:
     )
 
 
-def _member_matches(member_glob: str):
-    pattern = "^" + member_glob.replace(".", r"\.").replace("?", ".").replace("*", ".*") + r"\z"
-    return F.col("member").rlike(pattern)
-
-
-def archive_members(archives: DataFrame, member_glob: str = SALE_MEMBER_GLOB, inventory: DataFrame | None = None) -> DataFrame:
+def archive_members(archives: DataFrame, member_glob: str = SALE_MEMBER_GLOB) -> DataFrame:
     """Records of the matching members of every complete archive.
 
     One row per record after the header: ``path``, ``season`` (from the archive
     name), ``member``, ``record_no`` (header is 1) and ``fields``, a map from
     header name to value.  An archive landed twice gives rows under each path.
+    One pass with no join: each task checks its archives and emits the member
+    texts of the complete ones.
     """
-    inventory = archive_inventory(archives) if inventory is None else inventory
-    wanted = (
-        inventory.filter(F.col("error").isNull() & _member_matches(member_glob))
-        .groupBy("path")
-        .agg(F.collect_list("member").alias("members"))
-    )
-    texts = extract_members(archives, wanted)
+    texts = archives.select("path", "content").mapInPandas(_complete_members(member_glob), MEMBER_SCHEMA)
     staged = texts.select("path", "member", csv_records("text").alias("_records"))
     staged = staged.select(
         "path", "member", "_records", csv_header(F.element_at("_records", 1)).alias("_header")
