@@ -86,5 +86,26 @@ def landed_archive_stream(spark: SparkSession, folder: str, glob: str = "*.parqu
         spark.readStream.schema(schema)
         .option("pathGlobFilter", glob)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", "36500d")
         .parquet(folder)
     )
+
+
+def zip_file_stream(spark: SparkSession, folder: str, glob: str = "*.zip", files_per_batch: int = 10) -> DataFrame:
+    """A stream of archive rows from ZIP files landing in ``folder`` (and below).
+
+    Rows carry ``path``, ``modification_time``, ``length`` and ``content`` as
+    the batch readers do, so the same ingest runs on them.  Landed archives
+    may keep old modification times (a late copy of an old release), so the
+    file source's default one-week age limit, which would skip them, is lifted.
+    """
+    landed = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .option("pathGlobFilter", glob)
+        .option("recursiveFileLookup", "true")
+        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", "36500d")
+        .load(folder)
+    )
+    return landed.select("path", F.col("modificationTime").alias("modification_time"), "length", "content")

@@ -115,5 +115,6 @@ def request_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", fi
         spark.readStream.schema(schema)
         .option("pathGlobFilter", glob)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", "36500d")
         .parquet(folder)
     )

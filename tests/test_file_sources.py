@@ -97,3 +97,34 @@ def test_rename_and_union(spark):
     combined = prepare.union_tables([prepare.rename_columns(first), prepare.rename_columns(second)])
     assert combined.columns == ["district", "roc_date", "id"]
     assert sorted(tuple(r) for r in combined.collect()) == [("大安區", "1080520", None), ("西屯區", "1090229", "x")]
+
+
+def test_zip_files_stream_into_the_store(spark, scratch):
+    from estate_analytics.streaming import archive_ingest
+
+    landing = os.path.join(scratch, "landing")
+    root = os.path.join(scratch, "ingest")
+    older = {f"{c}_lvr_land_A.csv": city_file(c) for c in "AF"}
+    newer = {"A_lvr_land_A.csv": city_file("A").replace("S1\r\n", "S1\r\n大安區,t,l,1080601,十四層,住宅大樓,住家用,1,2,3,,S9\r\n")}
+    arrivals = [
+        ("00000002/1082.zip", newer, 2_000_000_000),
+        ("00000001/1082.zip", older, 1_500_000_000),
+        ("00000003/994.zip", older, 1_600_000_000),
+        ("00000004/1083.zip", None, 1_700_000_000),
+    ]
+    for name, members, stamp in arrivals:
+        target = os.path.join(landing, name)
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "wb") as out:
+            # Made-up landing: a truncated download stands for a failed fetch.
+            out.write(zip_of(members) if members else zip_of(older)[:100])
+        os.utime(target, (stamp, stamp))
+        stream = archive_ingest.zip_file_stream(spark, landing)
+        archive_ingest.start_archive_ingest(stream, root, available_now=True).awaitTermination()
+    streamed = sorted(tuple(r) for r in archive_ingest.read_ingested(spark, root).collect())
+    batch = sorted(tuple(r) for r in archives.ingest_archives(files.read_archives(spark, os.path.join(landing, "*", "*.zip"))).collect())
+    assert streamed == batch
+    a_rows = [r for r in streamed if r[0] == "108S2" and r[1] == "A"]
+    assert len(a_rows) == 4 and all(r[3].endswith("00000002/1082.zip") for r in a_rows)
+    unreadable = spark.read.parquet(archive_ingest.layout(root)["unreadable"]).collect()
+    assert [r.path.rsplit("/", 2)[-2:] for r in unreadable] == [["00000004", "1083.zip"]]
