@@ -43,3 +43,17 @@ def test_timeline_uses_two_exchanges(spark):
     sales = events.high_rise_rows(read_table(spark, tables("sf0.001"), "land_rows"))
     plan = plan_text(events.timeline_documents(sales))
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_ingests_never_shuffle_file_contents(spark):
+    from estate_analytics.sources import archives, csv_files
+    from estate_analytics.sources.tables import read_table
+
+    landed = read_table(spark, tables("sf0.01"), "season_archives")
+    downloaded = read_table(spark, tables("sf0.01"), "csv_files")
+    for job in (archives.ingest_archives(landed), csv_files.ingest_csv_files(downloaded)):
+        plan = plan_text(job)
+        assert "BroadcastHashJoin" in plan
+        assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+    members = plan_text(archives.archive_members(landed))
+    assert "Join" not in members and "Exchange" not in members
