@@ -4,6 +4,6 @@
 city file rows), ``season_archives`` (landed ZIP files), ``csv_files``
 (downloaded city files) and ``search_requests`` (logged searches).  Jobs that
 write outputs put them in a fresh folder below the session's shared
-checkpoint folder.  Next to each job is its reference SQL where plain SQL over
-the same tables can state the result; the tests compare the two.
+checkpoint folder.  Next to each job is SQL (DuckDB dialect) stating its
+result, where plain SQL over the same tables can; the tests compare the two.
 """

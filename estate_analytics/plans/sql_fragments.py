@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL (DuckDB dialect) over the input tables."""
+"""Shared pieces of the SQL (DuckDB dialect) that states the jobs' results."""
 
 from estate_analytics.schema import CITY_NAMES, LABEL_DISTRICT, LOW_RISE_LABELS
 

@@ -1,4 +1,4 @@
-"""Plain-Python versions of the jobs, used as brute-force references in tests."""
+"""Plain-Python versions of the jobs, used as brute-force expectations in tests."""
 
 from __future__ import annotations
 

@@ -13,7 +13,7 @@ import pytest
 from estate_analytics.plans import ingest
 from estate_analytics.schema import EXPECTED_HEADER, RECORD_COLUMNS, SALE_MEMBER_GLOB, STORE_COLUMNS
 from estate_analytics.sources import archives
-from tests import reference
+from tests import brute_force
 from tests.conftest import tables
 
 HEADER = ",".join(EXPECTED_HEADER)
@@ -28,9 +28,9 @@ def landed(scale):
 def expected_members(rows):
     out = Counter()
     for path, _, content in rows:
-        texts = reference.archive_texts(content, SALE_MEMBER_GLOB)
+        texts = brute_force.archive_texts(content, SALE_MEMBER_GLOB)
         for member, text in (texts or {}).items():
-            records = reference.csv_rows(text)
+            records = brute_force.csv_rows(text)
             header = records[0]
             for number, record in enumerate(records[1:], start=2):
                 fields = {}
@@ -38,25 +38,25 @@ def expected_members(rows):
                     if name not in fields:
                         cell = record[i] if i < len(record) else None
                         fields[name] = cell if cell != "" else None
-                out[(path, reference.archive_season(path), member, number, tuple(sorted(fields.items())))] += 1
+                out[(path, brute_force.archive_season(path), member, number, tuple(sorted(fields.items())))] += 1
     return out
 
 
 def expected_store(rows):
     newest = {}
     for path, modified, content in rows:
-        texts = reference.archive_texts(content, "?_lvr_land_A.csv")
+        texts = brute_force.archive_texts(content, "?_lvr_land_A.csv")
         for member, text in (texts or {}).items():
             if not member[0].isupper():
                 continue
-            key = (reference.archive_season(path), member[0])
+            key = (brute_force.archive_season(path), member[0])
             if key not in newest or (modified, path) > newest[key][:2]:
                 newest[key] = (modified, path, text)
     out = Counter()
     for (season, code), (_, path, text) in newest.items():
-        for number, values in reference.bound_records(text):
-            if reference.is_data(values):
-                out[(season, code, reference.city_of(code), path, number, *[values[c] for c in RECORD_COLUMNS])] += 1
+        for number, values in brute_force.bound_records(text):
+            if brute_force.is_data(values):
+                out[(season, code, brute_force.city_of(code), path, number, *[values[c] for c in RECORD_COLUMNS])] += 1
     return out
 
 
@@ -114,7 +114,7 @@ def test_unreadable_archives_are_listed_and_skipped(spark):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
 def test_unreadable_archives_job(spark, scale):
     got = sorted(r.path for r in ingest.unreadable_archives(spark, tables(scale)).collect())
-    expected = sorted(p for p, _, c in landed(scale) if reference.archive_texts(c, "*") is None)
+    expected = sorted(p for p, _, c in landed(scale) if brute_force.archive_texts(c, "*") is None)
     assert got == expected and got
 
 
@@ -123,6 +123,6 @@ def test_archive_timeline_matches_python_build(spark):
     columns = ["season", "city_code", "city", "path", "record_no", *RECORD_COLUMNS]
     sales = [dict(zip(columns, row)) for row, n in stored.items() for _ in range(n)]
     sales = [s for s in sales if s["city_code"] in "ABEFH"]
-    expected = reference.timeline_documents(sales)
+    expected = brute_force.timeline_documents(sales)
     got = {r.city: r.document for r in ingest.archive_timeline_report(spark, tables("sf0.01")).collect()}
     assert got == expected

@@ -1,4 +1,4 @@
-"""Generated CSV texts and integers against the plain-Python references."""
+"""Generated CSV texts and integers against the plain-Python versions."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from estate_analytics.functions import chinese_numeral
 from estate_analytics.schema import EXPECTED_HEADER, RECORD_COLUMNS
 from estate_analytics.sources.csv_files import parse_csv_text
-from tests import reference
+from tests import brute_force
 
 # Made-up cell texts mixing Chinese, commas, quotes, line breaks and spaces.
 cells = st.text(alphabet=st.sampled_from(list('ab 區樓,"\n\r\t1')), max_size=8)
@@ -34,7 +34,7 @@ def test_generated_csv_matches_csv_module(spark, rows, line_end, bom, header):
     text = ("\ufeff" if bom else "") + to_csv(list(header), rows, line_end)
     expected = [
         ("f", number, *[values[c] for c in RECORD_COLUMNS])
-        for number, values in reference.bound_records(text)
+        for number, values in brute_force.bound_records(text)
     ]
     df = spark.createDataFrame([("f", text)], "path string, content string")
     got = [tuple(r) for r in parse_csv_text(df).orderBy("record_no").collect()]
@@ -46,4 +46,4 @@ def test_generated_csv_matches_csv_module(spark, rows, line_end, bom, header):
 def test_generated_numerals(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v bigint")
     got = [r[0] for r in df.select(chinese_numeral("v")).collect()]
-    assert got == [reference.spell_number(v) for v in values]
+    assert got == [brute_force.spell_number(v) for v in values]

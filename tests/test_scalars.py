@@ -1,4 +1,4 @@
-"""Column functions at their edges, and against plain-Python references."""
+"""Column functions at their edges, and against plain-Python versions."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ from estate_analytics.functions import (
     roc_to_date,
     season_key,
 )
-from tests import reference
+from tests import brute_force
 
 
 def one_column(spark, values, ddl, expr):
@@ -83,7 +83,7 @@ def test_numerals_match_digit_walk(spark):
     ] + [10001000, 10000001, 10000100, 10010000, 99999999, 2**63 - 1, -(2**63), -12345]
     df = spark.createDataFrame([(v,) for v in values], "v bigint")
     got = {r.v: r.n for r in df.select("v", chinese_numeral("v").alias("n")).collect()}
-    wrong = [(v, got[v], reference.spell_number(v)) for v in values if got[v] != reference.spell_number(v)]
+    wrong = [(v, got[v], brute_force.spell_number(v)) for v in values if got[v] != brute_force.spell_number(v)]
     assert not wrong, wrong[:10]
 
 
@@ -98,7 +98,7 @@ def test_season_keys(spark):
     assert [r[0] for r in df.select(season_key("y", "q")).collect()] == ["108S2", "108S2", "99S4", "1000S1"]
     paths = ["landing/1/1082.zip", "landing/2/20192.zip", "x/994.zip", "20104.zip", "a/10001.zip", "a/b/bad.zip"]
     got = one_column(spark, paths, "string", archive_season)
-    assert got == [reference.archive_season(p) for p in paths] == ["108S2", "108S2", "99S4", "99S4", "1000S1", None]
+    assert got == [brute_force.archive_season(p) for p in paths] == ["108S2", "108S2", "99S4", "99S4", "1000S1", None]
 
 
 def test_city_codes(spark):

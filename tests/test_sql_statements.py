@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run by DuckDB over the same tables."""
+"""Each job against the SQL statement of its result, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -39,7 +39,7 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_sql_statement(spark, name, scale):
     job, sql = CASES[name]
     assert_same_rows(job(spark, tables(scale)), sql, tables(scale))
 
