@@ -114,3 +114,15 @@ def test_city_filter_and_split(spark):
     assert filters.filter_cities(rows, [], negate=True).count() == rows.count() - 2
     parts = {r.city: r.part for r in filters.city_parts(rows).collect()}
     assert parts == {"台北市": 1, "新北市": 1, "高雄市": 1, "台中市": 2, "桃園市": 2}
+
+
+def test_command_line_runs_a_job(spark, scratch):
+    from estate_analytics.__main__ import JOBS, main
+    from tests.conftest import tables
+
+    assert "city_timeline_report" in JOBS and len(JOBS) == 36
+    out = os.path.join(scratch, "events")
+    main(["high_rise_events", tables("sf0.001"), "--output", out, "--shuffle-partitions", "8"])
+    assert spark.read.parquet(out).count() == events.high_rise_events(
+        spark.read.parquet(os.path.join(tables("sf0.001"), "land_rows.parquet"))
+    ).count()
