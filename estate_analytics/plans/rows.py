@@ -12,7 +12,7 @@ from estate_analytics.plans.sql_fragments import CITY_CASE, CITY_CODE, NOT_LABEL
 from estate_analytics.schema import LAND_ROW_COLUMNS, LOW_RISE_LABELS
 from estate_analytics.sinks import write_json_lines
 from estate_analytics.sources.tables import read_table
-from estate_analytics.workspace import new_run_dir
+from estate_analytics.workspace import materialize, new_run_dir
 
 ALL_COLUMNS = ", ".join(LAND_ROW_COLUMNS)
 
@@ -111,9 +111,14 @@ ROC_DATE_CHECK_SQL = (
 
 
 def infer_types(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The type chosen for every column of the data rows by profiling all values."""
+    """The type chosen for every column of the data rows by profiling all values.
+
+    The data rows are also written cast to those types, as a typed table.
+    """
     data = prepare.drop_label_rows(read_table(spark, tables_dir, "land_rows"))
-    return profiling.infer_types(data)
+    types = materialize(profiling.infer_types(data), "inferred-types")
+    profiling.apply_types(data, types).write.parquet(new_run_dir(spark, "typed-land-rows"))
+    return types
 
 
 def json_records(spark: SparkSession, tables_dir: str) -> DataFrame:
