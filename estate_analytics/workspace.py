@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +13,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named in the session.
 
     Intermediate tables and streaming progress go below it, so they survive the
-    loss of an executor and are visible to every node.
+    loss of an executor and are visible to every node.  In local mode, where
+    every executor shares the machine, an unset folder is replaced by a new
+    temporary one; on a cluster an unset folder is an error.
     """
-    found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        found = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    found = context.getCheckpointDir() or context.getConf().get("spark.checkpoint.dir", None)
+    if not found and context.master.startswith("local"):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        found = context.getCheckpointDir()
     if not found:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
