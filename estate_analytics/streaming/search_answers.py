@@ -11,6 +11,11 @@ the counts log.  Answers are the matches joined to the latest counts.
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,6 +30,16 @@ MATCH_SCHEMA = f"{KEY_SCHEMA}, source_file string, line_no bigint, copies bigint
 POSITION_SCHEMA = "source_file string, line_no bigint, total_floors string, building_state string, district string"
 
 
+# The per-batch de-duplication runs in Python workers and needs only pandas;
+# shipping it by value means workers need not import this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _drop_local_copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield batch.drop_duplicates()
+
+
 def layout(root: str) -> dict[str, str]:
     return {
         "positions": f"{root}/positions",
@@ -80,9 +95,14 @@ def start_search_answers(
         spark.read.schema(POSITION_SCHEMA).parquet(paths["positions"]).limit(1).collect()
     except Exception:
         write_positions(rows, root)
+    # Streaming de-duplication has no map-side partial step, so copies of a
+    # request (possibly a large share of the log) are collapsed within each
+    # Arrow batch first; only the remainder is shuffled to the state store.
+    local = requests.select(*SEARCH_KEYS, "request_id").mapInPandas(
+        _drop_local_copies, f"{KEY_SCHEMA}, request_id bigint"
+    )
     counts = (
-        requests.select(*SEARCH_KEYS, "request_id")
-        .dropDuplicates(["request_id"])
+        local.dropDuplicates(["request_id"])
         .groupBy(*SEARCH_KEYS)
         .agg(F.count(F.lit(1)).alias("requests"))
     )
