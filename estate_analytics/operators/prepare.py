@@ -29,6 +29,16 @@ def with_season(rows: DataFrame, path_col: str = "source_file") -> DataFrame:
     )
 
 
+def in_season(rows: DataFrame, season: str, path_col: str = "source_file") -> DataFrame:
+    """Rows of the files of one season: the third path segment equals ``season``.
+
+    The segment test is exact; the substring test it implies reaches the
+    Parquet reader, which can skip row groups of other seasons by dictionary.
+    """
+    path = F.col(path_col)
+    return rows.filter(path.contains("/" + season) & (path_segment(path_col, 3) == season))
+
+
 def known_cities(rows: DataFrame, path_col: str = "source_file", names: dict[str, str] = CITY_NAMES) -> DataFrame:
     """Rows of the cities in ``names`` only, tagged with their city."""
     return tag_city(rows, path_col, names).filter(F.col("city_code").isin(list(names)))

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estate_analytics.functions.paths import path_segment
-from estate_analytics.operators import events
+from estate_analytics.operators import events, prepare
 from estate_analytics.plans.sql_fragments import (
     CITY_CASE,
     EVENTS_LIST,
@@ -97,9 +96,7 @@ CITY_TIMELINE_REPORT_SQL = (
 
 def season_timeline_report(spark: SparkSession, tables_dir: str, season: str = "108S2") -> DataFrame:
     """The city timeline report over the files of one season release only."""
-    rows = _land_rows(spark, tables_dir)
-    season_rows = rows.filter(path_segment("source_file", 3) == season)
-    sales = events.high_rise_rows(season_rows)
+    sales = events.high_rise_rows(prepare.in_season(_land_rows(spark, tables_dir), season))
     return _written_report(spark, events.timeline_documents(sales), "season-timeline", ["city"])
 
 

@@ -57,3 +57,11 @@ def test_ingests_never_shuffle_file_contents(spark):
         assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
     members = plan_text(archives.archive_members(landed))
     assert "Join" not in members and "Exchange" not in members
+
+
+def test_season_filter_reaches_the_scan(spark):
+    from estate_analytics.operators import events, prepare
+
+    rows = spark.read.parquet(f"{tables('sf0.1')}/land_rows.parquet")
+    plan = plan_text(events.timeline_documents(events.high_rise_rows(prepare.in_season(rows, "108S2"))))
+    assert "StringContains(source_fi" in plan
