@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from estate_analytics.functions.paths import archive_season
 from estate_analytics.operators import events, prepare
@@ -36,7 +37,7 @@ def _store_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepare.with_season(rows).select(*SEASON_STORE_COLUMNS)
 
 
-def _write_season_store(spark: SparkSession, tables_dir: str) -> tuple[str, object]:
+def _write_season_store(spark: SparkSession, tables_dir: str) -> tuple[str, StructType]:
     rows = _store_rows(spark, tables_dir)
     root = new_run_dir(spark, "season-store")
     store.write_store(rows, root)
@@ -107,25 +108,25 @@ def archive_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archives.archive_members(landed)
 
 
-def _ingest_season_archives(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:
+def _ingest_season_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the store from the landed archives (listing unreadable ones) and read it back."""
     landed = read_table(spark, tables_dir, "season_archives")
     inventory = _checked_inventory(landed)
     root = new_run_dir(spark, "archive-store")
     archives.unreadable_archives(inventory).write.mode("overwrite").parquet(f"{root}-unreadable")
     rows = archives.ingest_archives(landed, inventory)
     store.write_store(rows, root)
-    return root, store.read_store(spark, root, store.store_schema(rows)).select(*STORE_COLUMNS)
+    return store.read_store(spark, root, store.store_schema(rows)).select(*STORE_COLUMNS)
 
 
 def season_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed archives loaded into the store: per season and city the newest release."""
-    return _ingest_season_archives(spark, tables_dir)[1]
+    return _ingest_season_archives(spark, tables_dir)
 
 
 def archive_timeline_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The city timeline report computed from the store built out of landed archives."""
-    _, stored = _ingest_season_archives(spark, tables_dir)
-    sales = events.high_rise_stored_rows(stored)
+    sales = events.high_rise_stored_rows(_ingest_season_archives(spark, tables_dir))
     documents = events.timeline_documents(sales)
     written = write_parts(documents, new_run_dir(spark, "archive-timeline"))
     back = read_parts(spark, written)
