@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from estate_analytics.functions.numerals import floor_label
 from estate_analytics.functions.patterns import like_contains
 from estate_analytics.operators.prepare import known_cities
-from estate_analytics.workspace import broadcast_if_small
+from estate_analytics.workspace import broadcast_if_small, materialize
 
 SEARCH_KEYS = ["area_name", "building_type", "floors"]
 POSITION = ["source_file", "line_no"]
@@ -77,6 +77,11 @@ def match_searches(searches: DataFrame, positions: DataFrame, carry: tuple[str,
 
 
 def answer_searches(requests: DataFrame, rows: DataFrame) -> DataFrame:
-    """Every logged search at once: matches per distinct search with its request count."""
-    matched = match_searches(distinct_searches(requests), searchable_positions(rows), carry=("requests",))
+    """Every logged search at once: matches per distinct search with its request count.
+
+    The distinct searches are written once to the shared folder, so the size
+    check and the join read them instead of aggregating the log twice.
+    """
+    searches = materialize(distinct_searches(requests), "distinct-searches")
+    matched = match_searches(searches, searchable_positions(rows), carry=("requests",))
     return matched.select(*SEARCH_KEYS, *POSITION, "copies", "requests")
