@@ -17,9 +17,13 @@ def shared_dir(spark: SparkSession) -> str:
     every executor shares the machine, an unset folder is replaced by a new
     temporary one; on a cluster an unset folder is an error.
     """
-    context = spark.sparkContext
-    found = context.getCheckpointDir() or context.getConf().get("spark.checkpoint.dir", None)
-    if not found and context.master.startswith("local"):
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None
+    found = context.getCheckpointDir() if context is not None else None
+    found = found or spark.conf.get("spark.checkpoint.dir", None)
+    if not found and context is not None and context.master.startswith("local"):
         context.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
         found = context.getCheckpointDir()
     if not found:
