@@ -2,10 +2,13 @@
 
 from estate_analytics.functions.csv_text import (
     bind_by_header,
+    cell_value,
     csv_fields,
     csv_header,
     csv_records,
+    first_record,
     header_map,
+    raw_fields,
 )
 from estate_analytics.functions.dates import roc_to_date
 from estate_analytics.functions.json import json_array, json_object
@@ -23,6 +26,7 @@ from estate_analytics.functions.patterns import like_contains
 __all__ = [
     "archive_season",
     "bind_by_header",
+    "cell_value",
     "chinese_numeral",
     "city_code_of",
     "city_name",
@@ -30,12 +34,14 @@ __all__ = [
     "csv_header",
     "csv_records",
     "file_name",
+    "first_record",
     "floor_label",
     "header_map",
     "json_array",
     "json_object",
     "like_contains",
     "path_segment",
+    "raw_fields",
     "roc_to_date",
     "season_key",
 ]
