@@ -85,9 +85,11 @@ def csv_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def city_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Downloaded city files loaded into the store, the newest file per season and city."""
-    rows = csv_files.ingest_csv_files(read_table(spark, tables_dir, "csv_files"))
+    files = read_table(spark, tables_dir, "csv_files")
+    winners = materialize(csv_files.latest_files(files), "csv-winners")
+    rows = csv_files.ingest_csv_files(files, winners)
     root = new_run_dir(spark, "csv-store")
-    store.write_store(rows, root)
+    store.write_store(rows, root, releases=winners)
     return store.read_store(spark, root, store.store_schema(rows)).select(*STORE_COLUMNS)
 
 
@@ -114,8 +116,9 @@ def _ingest_season_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     inventory = _checked_inventory(landed)
     root = new_run_dir(spark, "archive-store")
     archives.unreadable_archives(inventory).write.mode("overwrite").parquet(f"{root}-unreadable")
-    rows = archives.ingest_archives(landed, inventory)
-    store.write_store(rows, root)
+    winners = materialize(archives.latest_members(inventory), "archive-winners")
+    rows = archives.ingest_archives(landed, winners=winners)
+    store.write_store(rows, root, releases=winners)
     return store.read_store(spark, root, store.store_schema(rows)).select(*STORE_COLUMNS)
 
 

@@ -196,11 +196,17 @@ def store_rows_of_members(archives: DataFrame, winners: DataFrame) -> DataFrame:
     return rows.select(*STORE_COLUMNS)
 
 
-def ingest_archives(archives: DataFrame, inventory: DataFrame | None = None) -> DataFrame:
+def ingest_archives(
+    archives: DataFrame, inventory: DataFrame | None = None, winners: DataFrame | None = None
+) -> DataFrame:
     """Store rows from landed archives: per season and city the newest release.
 
     Only complete archives count.  The winners are chosen from the small
-    inventory; only their members are decompressed a second time, for text.
+    inventory (or given, as from :func:`latest_members`); only their members
+    are decompressed a second time, for text.  Pass the same winners to
+    ``store.write_store(..., releases=winners)``.
     """
-    inventory = archive_inventory(archives) if inventory is None else inventory
-    return store_rows_of_members(archives, latest_members(inventory))
+    if winners is None:
+        inventory = archive_inventory(archives) if inventory is None else inventory
+        winners = latest_members(inventory)
+    return store_rows_of_members(archives, winners)

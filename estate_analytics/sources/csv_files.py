@@ -89,15 +89,17 @@ def latest_files(files: DataFrame) -> DataFrame:
     )
 
 
-def ingest_csv_files(files: DataFrame) -> DataFrame:
+def ingest_csv_files(files: DataFrame, winners: DataFrame | None = None) -> DataFrame:
     """Store rows from downloaded city files: the newest file per season and city.
 
-    Label rows and records without a district are dropped.  The winners are
-    chosen from file metadata first and joined back by path (broadcast when a
-    count proves them small), so file contents are never shuffled.
+    Label rows and records without a district are dropped.  The winners (from
+    :func:`latest_files` unless given) are chosen from file metadata and joined
+    back by path, broadcast after a count proves them small (one per season and
+    city), so file contents are never shuffled.  Pass the same winners to
+    ``store.write_store(..., releases=winners)``.
     """
-    winners = broadcast_if_small(latest_files(files), MAX_BROADCAST_FILES)
-    chosen = files.join(winners, "path", "left_semi")
+    winners = latest_files(files) if winners is None else winners
+    chosen = files.join(broadcast_if_small(winners.select("path"), MAX_BROADCAST_FILES), "path", "left_semi")
     rows = parse_csv_text(chosen, "content", ("path",))
     rows = drop_label_rows(rows).withColumns(
         {

@@ -1,15 +1,44 @@
-"""The season and city store: Parquet partitioned by season and city code."""
+"""The season and city store: Parquet partitioned by season and city code.
+
+Stores built from releases (archives or downloaded files) also keep, per
+partition, the path of the release the partition holds, in a hidden
+``_releases`` table beside the data.  Reads keep only rows of that release,
+so a newer release that holds no data rows still replaces the older one,
+although a partition overwrite has no row to replace it with.
+"""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from estate_analytics.workspace import broadcast_if_small
+
 PARTITIONS = ("season", "city_code")
+RELEASES = "_releases"
+RELEASE_SCHEMA = "path string, season string, city_code string"
+# At most one release per (season, city_code) partition.
+MAX_BROADCAST_RELEASES = 1_000_000
+
+
+def _write_partitioned(rows: DataFrame, root: str, partitions: tuple[str, ...]) -> None:
+    (
+        rows.hint("rebalance", *partitions)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partitions)
+        .parquet(root)
+    )
 
 
-def write_store(rows: DataFrame, root: str, partitions: tuple[str, ...] = PARTITIONS) -> None:
+def write_store(
+    rows: DataFrame,
+    root: str,
+    partitions: tuple[str, ...] = PARTITIONS,
+    releases: DataFrame | None = None,
+) -> None:
     """Write ``rows`` below ``root`` partitioned by season and city code.
 
     A rerun replaces only the partitions present in ``rows`` (dynamic
@@ -17,19 +46,35 @@ def write_store(rows: DataFrame, root: str, partitions: tuple[str, ...] = PARTIT
     commit, so a stopped run leaves no partial or doubled partition.  The
     rebalance lets adaptive execution split a hot partition over several
     writers and merge small ones, instead of one task per partition.
+
+    ``releases`` (``path``, season, city_code: the release each partition now
+    holds) is written after the rows and replaces the entries of its own
+    partitions.
     """
-    (
-        rows.hint("rebalance", *partitions)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partitions)
-        .parquet(root)
-    )
+    _write_partitioned(rows, root, partitions)
+    if releases is not None:
+        _write_partitioned(releases.select("path", *partitions), f"{root}/{RELEASES}", partitions)
+
+
+def current_releases(spark: SparkSession, root: str) -> DataFrame | None:
+    """The release of each partition, or None for a store without releases."""
+    try:
+        return spark.read.schema(RELEASE_SCHEMA).parquet(f"{root}/{RELEASES}")
+    except AnalysisException:
+        return None
 
 
 def read_store(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """The whole store with its partition columns typed as in ``schema``."""
-    return spark.read.schema(schema).parquet(root)
+    """The whole store with its partition columns typed as in ``schema``.
+
+    Where releases are kept, only rows of each partition's current release.
+    """
+    table = spark.read.schema(schema).parquet(root)
+    releases = current_releases(spark, root)
+    if releases is None:
+        return table
+    keys = [*PARTITIONS, "path"]
+    return table.join(broadcast_if_small(releases, MAX_BROADCAST_RELEASES), keys, "left_semi")
 
 
 def read_slice(

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from estate_analytics.schema import store_schema
 from estate_analytics.sources import archives, store
 from estate_analytics.streaming.progress import read_log, write_batch_log
+from estate_analytics.workspace import broadcast_if_small
 
 RELEASE_SCHEMA = "season string, city_code string, path string, member string, modification_time timestamp_ntz"
 
@@ -73,10 +74,22 @@ def start_archive_ingest(landed: DataFrame, root: str, available_now: bool = Fal
 
 
 def read_ingested(spark: SparkSession, root: str) -> DataFrame:
-    """The store written by the stream, in store column order."""
+    """The store written by the stream, in store column order.
+
+    Only rows of each partition's current release (the newest in the release
+    log) are kept, so a newer release without data rows empties its partition.
+    """
     from estate_analytics.schema import STORE_COLUMNS
 
-    return store.read_store(spark, layout(root)["store"], store_schema()).select(*STORE_COLUMNS)
+    paths = layout(root)
+    log = read_log(spark, paths["releases"], RELEASE_SCHEMA)
+    order = F.struct("modification_time", "path")
+    current = log.groupBy("season", "city_code").agg(F.max_by("path", order).alias("path"))
+    rows = spark.read.schema(store_schema()).parquet(paths["store"])
+    keys = ["season", "city_code", "path"]
+    return rows.join(broadcast_if_small(current, store.MAX_BROADCAST_RELEASES), keys, "left_semi").select(
+        *STORE_COLUMNS
+    )
 
 
 def landed_archive_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import os
+import shutil
 import zipfile
 
 from pyspark.sql import functions as F
@@ -128,3 +129,40 @@ def test_zip_files_stream_into_the_store(spark, scratch):
     assert len(a_rows) == 4 and all(r[3].endswith("00000002/1082.zip") for r in a_rows)
     unreadable = spark.read.parquet(archive_ingest.layout(root)["unreadable"]).collect()
     assert [r.path.rsplit("/", 2)[-2:] for r in unreadable] == [["00000004", "1083.zip"]]
+
+
+def test_newer_release_without_records_empties_its_partition(spark, scratch):
+    from estate_analytics.streaming import archive_ingest
+
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(os.path.join(landing, "1"))
+    os.makedirs(os.path.join(landing, "2"))
+    full = {"A_lvr_land_A.csv": city_file("A"), "F_lvr_land_A.csv": city_file("F")}
+    # Made-up re-release: the header and label row only, no records.
+    emptied = {"A_lvr_land_A.csv": HEADER + "\n" + LABEL + "\n", "F_lvr_land_A.csv": city_file("F")}
+    for folder, members, stamp in [("1", full, 1_600_000_000), ("2", emptied, 1_700_000_000)]:
+        target = os.path.join(landing, folder, "1082.zip")
+        with open(target, "wb") as out:
+            out.write(zip_of(members))
+        os.utime(target, (stamp, stamp))
+
+    landed = files.read_archives(spark, os.path.join(landing, "*", "*.zip"))
+    root = os.path.join(scratch, "batch")
+    first = files.read_archives(spark, os.path.join(landing, "1", "*.zip"))
+    winners = archives.latest_members(archives.archive_inventory(first))
+    store.write_store(archives.ingest_archives(first, winners=winners), root, releases=winners)
+    winners = archives.latest_members(archives.archive_inventory(landed))
+    store.write_store(archives.ingest_archives(landed, winners=winners), root, releases=winners)
+    schema = store.store_schema(archives.ingest_archives(landed, winners=winners))
+    batch = {(r.city_code, r.path.rsplit("/", 2)[-2]) for r in store.read_store(spark, root, schema).collect()}
+    assert batch == {("F", "2")}
+
+    # The stream sees the older full release after the emptied newer one.
+    arrivals, stream_root = os.path.join(scratch, "arrivals"), os.path.join(scratch, "stream")
+    for folder in ("2", "1"):
+        os.makedirs(os.path.join(arrivals, folder))
+        shutil.copy2(os.path.join(landing, folder, "1082.zip"), os.path.join(arrivals, folder, "1082.zip"))
+        stream = archive_ingest.zip_file_stream(spark, arrivals)
+        archive_ingest.start_archive_ingest(stream, stream_root, available_now=True).awaitTermination()
+    streamed = {(r.city_code, r.path.rsplit("/", 2)[-2]) for r in archive_ingest.read_ingested(spark, stream_root).collect()}
+    assert streamed == {("F", "2")}
