@@ -39,7 +39,9 @@ def in_season(rows: DataFrame, season: str, path_col: str = "source_file") -> Da
     return rows.filter(path.contains("/" + season) & (path_segment(path_col, 3) == season))
 
 
-def known_cities(rows: DataFrame, path_col: str = "source_file", names: dict[str, str] = CITY_NAMES) -> DataFrame:
+def known_cities(
+    rows: DataFrame, path_col: str = "source_file", names: dict[str, str] = CITY_NAMES
+) -> DataFrame:
     """Rows of the cities in ``names`` only, tagged with their city."""
     return tag_city(rows, path_col, names).filter(F.col("city_code").isin(list(names)))
 

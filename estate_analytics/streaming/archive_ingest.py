@@ -92,7 +92,9 @@ def read_ingested(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def landed_archive_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
+def landed_archive_stream(
+    spark: SparkSession, folder: str, glob: str = "*.parquet", files_per_batch: int = 1
+) -> DataFrame:
     """A stream of archive rows from Parquet files landing in ``folder``."""
     schema = "path string, modification_time timestamp_ntz, length bigint, content binary"
     return (
@@ -104,7 +106,9 @@ def landed_archive_stream(spark: SparkSession, folder: str, glob: str = "*.parqu
     )
 
 
-def zip_file_stream(spark: SparkSession, folder: str, glob: str = "*.zip", files_per_batch: int = 10) -> DataFrame:
+def zip_file_stream(
+    spark: SparkSession, folder: str, glob: str = "*.zip", files_per_batch: int = 10
+) -> DataFrame:
     """A stream of archive rows from ZIP files landing in ``folder`` (and below).
 
     Rows carry ``path``, ``modification_time``, ``length`` and ``content`` as

@@ -27,7 +27,9 @@ from estate_analytics.streaming.progress import read_log, write_batch_log
 KEY_SCHEMA = "area_name string, building_type string, floors bigint"
 COUNT_SCHEMA = f"{KEY_SCHEMA}, requests bigint"
 MATCH_SCHEMA = f"{KEY_SCHEMA}, source_file string, line_no bigint, copies bigint"
-POSITION_SCHEMA = "source_file string, line_no bigint, total_floors string, building_state string, district string"
+POSITION_SCHEMA = (
+    "source_file string, line_no bigint, total_floors string, building_state string, district string"
+)
 
 
 # The per-batch de-duplication runs in Python workers and needs only pandas;
@@ -128,9 +130,14 @@ def read_answers(spark: SparkSession, root: str) -> DataFrame:
     return matches.join(counts, SEARCH_KEYS).select(*SEARCH_KEYS, *POSITION, "copies", "requests")
 
 
-def request_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
+def request_stream(
+    spark: SparkSession, folder: str, glob: str = "*.parquet", files_per_batch: int = 1
+) -> DataFrame:
     """A stream of logged search requests from Parquet files landing in ``folder``."""
-    schema = "request_id bigint, requested_at timestamp_ntz, area_name string, building_type string, floors bigint"
+    schema = (
+        "request_id bigint, requested_at timestamp_ntz, area_name string, "
+        "building_type string, floors bigint"
+    )
     return (
         spark.readStream.schema(schema)
         .option("pathGlobFilter", glob)
