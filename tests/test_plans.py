@@ -65,3 +65,23 @@ def test_season_filter_reaches_the_scan(spark):
     rows = spark.read.parquet(f"{tables('sf0.1')}/land_rows.parquet")
     plan = plan_text(events.timeline_documents(events.high_rise_rows(prepare.in_season(rows, "108S2"))))
     assert "StringContains(source_fi" in plan
+
+
+def test_store_write_rebalances_and_tracked_reads_prune(spark, scratch):
+    import os
+
+    from estate_analytics.sources import archives, store
+    from estate_analytics.sources.tables import read_table
+
+    landed = read_table(spark, tables("sf0.01"), "season_archives")
+    winners = archives.latest_members(archives.archive_inventory(landed))
+    rows = archives.ingest_archives(landed, winners=winners)
+    hinted = plan_text(rows.hint("rebalance", *store.PARTITIONS))
+    assert "REBALANCE_PARTITIONS_BY_COL" in hinted and "hashpartitioning(season" in hinted
+    root = os.path.join(scratch, "store")
+    store.write_store(rows, root, releases=winners)
+    sliced = store.read_slice(spark, root, store.store_schema(rows), ["108S2"], ["A"])
+    plan = plan_text(sliced)
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert len(scans) == 2 and all("PartitionFilters: [" in s and "108S2" in s for s in scans)
+    assert sliced.count() > 0
