@@ -121,17 +121,27 @@ def infer_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     return types
 
 
+def _written_json(spark: SparkSession, json: DataFrame, name: str, source_path: str, line_path: str) -> DataFrame:
+    """Write the JSON lines once and return them read back with their row keys."""
+    target = new_run_dir(spark, name)
+    write_json_lines(json, "json", target)
+    lines = spark.read.text(target)
+    return lines.select(
+        F.get_json_object("value", source_path).alias("source_file"),
+        F.get_json_object("value", line_path).cast("bigint").alias("line_no"),
+        F.col("value").alias("json"),
+    )
+
+
 def json_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every row as one JSON object, also written as JSON Lines."""
+    """Every row as one JSON object, written as JSON Lines and returned from the output."""
     rows = read_table(spark, tables_dir, "land_rows")
-    result = rows.select("source_file", "line_no", json_object(*rows.columns).alias("json"))
-    write_json_lines(result, "json", new_run_dir(spark, "json-records"))
-    return result
+    objects = rows.select(json_object(*rows.columns).alias("json"))
+    return _written_json(spark, objects, "json-records", "$.source_file", "$.line_no")
 
 
 def json_row_arrays(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every row as one JSON array of its values, also written one per line."""
+    """Every row as one JSON array of its values, written one per line and returned."""
     rows = read_table(spark, tables_dir, "land_rows")
-    result = rows.select("source_file", "line_no", json_array(*rows.columns).alias("json"))
-    write_json_lines(result, "json", new_run_dir(spark, "json-row-arrays"))
-    return result
+    arrays = rows.select(json_array(*rows.columns).alias("json"))
+    return _written_json(spark, arrays, "json-row-arrays", "$[0]", "$[1]")
