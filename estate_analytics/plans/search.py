@@ -58,13 +58,14 @@ FLOOR_LABELS_SQL = (
 def transaction_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales in 翠堤區 whose type contains 住宅大樓 in 13-floor buildings.
 
-    The matches are also written as JSON records, one object per line.
+    The matches are written as JSON records, one object per line, and
+    returned read back from that output with the table's columns and types.
     """
     rows = read_table(spark, tables_dir, "land_rows")
     found = search.search_transactions(rows, "翠堤區", "住宅大樓", 13)
-    records = found.select(json_object(*found.columns).alias("json"))
-    write_json_lines(records, "json", new_run_dir(spark, "transaction-search"))
-    return found
+    target = new_run_dir(spark, "transaction-search")
+    write_json_lines(found.select(json_object(*found.columns).alias("json")), "json", target)
+    return spark.read.schema(found.schema).json(target)
 
 
 TRANSACTION_SEARCH_SQL = (
