@@ -85,3 +85,38 @@ def test_store_write_rebalances_and_tracked_reads_prune(spark, scratch):
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
     assert len(scans) == 2 and all("PartitionFilters: [" in s and "108S2" in s for s in scans)
     assert sliced.count() > 0
+
+
+def test_results_hold_beyond_the_broadcast_bounds(spark, monkeypatch):
+    from collections import Counter
+
+    from estate_analytics.operators import search as search_ops
+    from estate_analytics.sources import archives, csv_files, store
+    from estate_analytics.sources.tables import read_table
+
+    def rows_of(df):
+        return Counter(tuple(r) for r in df.collect())
+
+    requests = read_table(spark, tables("odd"), "search_requests")
+    land = read_table(spark, tables("odd"), "land_rows")
+    landed = read_table(spark, tables("odd"), "season_archives")
+    downloaded = read_table(spark, tables("odd"), "csv_files")
+    expected = [
+        rows_of(search_ops.answer_searches(requests, land)),
+        rows_of(archives.ingest_archives(landed)),
+        rows_of(csv_files.ingest_csv_files(downloaded)),
+    ]
+    for module, name in [(search_ops, "MAX_BROADCAST_SEARCHES"), (archives, "MAX_BROADCAST_MEMBERS"),
+                         (csv_files, "MAX_BROADCAST_FILES"), (store, "MAX_BROADCAST_RELEASES")]:
+        monkeypatch.setattr(module, name, 0)
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    for key in keys:
+        spark.conf.set(key, "-1")
+    try:
+        answered = search_ops.answer_searches(requests, land)
+        assert "SortMergeJoin" in plan_text(answered)
+        got = [rows_of(answered), rows_of(archives.ingest_archives(landed)), rows_of(csv_files.ingest_csv_files(downloaded))]
+    finally:
+        for key in keys:
+            spark.conf.unset(key)
+    assert got == expected
