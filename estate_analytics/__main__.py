@@ -31,7 +31,7 @@ JOBS = {
         (search, ["chinese_numerals", "floor_labels", "transaction_search", "search_request_batch"]),
         (ingest, ["season_keys", "season_store", "season_slice", "csv_file_scan", "csv_header_check",
                   "city_csv_ingest", "archive_members", "season_ingest", "archive_timeline_report",
-                  "unreadable_archives"]),
+                  "unreadable_archives", "season_releases"]),
         (streams, ["archive_stream_ingest", "search_request_stream"]),
     ]
     for name in names

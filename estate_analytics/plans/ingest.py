@@ -142,3 +142,14 @@ def unreadable_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed archives that are not complete ZIPs, by path, with the reason."""
     landed = read_table(spark, tables_dir, "season_archives")
     return archives.unreadable_archives(archives.archive_inventory(landed))
+
+
+def season_releases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which landed archive supplies each season and city: the newest complete release.
+
+    One row per (season, city_code) with the archive ``path``, its ``member``
+    and ``modification_time``; ties go to the greatest path.
+    """
+    landed = read_table(spark, tables_dir, "season_archives")
+    winners = archives.latest_members(archives.archive_inventory(landed))
+    return winners.select("season", "city_code", "path", "member", "modification_time")

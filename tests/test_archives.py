@@ -126,3 +126,18 @@ def test_archive_timeline_matches_python_build(spark):
     expected = brute_force.timeline_documents(sales)
     got = {r.city: r.document for r in ingest.archive_timeline_report(spark, tables("sf0.01")).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
+def test_season_releases_match_brute_force(spark, scale):
+    newest = {}
+    for path, modified, content in landed(scale):
+        texts = brute_force.archive_texts(content, "?_lvr_land_A.csv")
+        for member in (texts or {}):
+            if member[0].isupper():
+                key = (brute_force.archive_season(path), member[0])
+                if key not in newest or (modified, path) > newest[key][:2]:
+                    newest[key] = (modified, path, member)
+    expected = {(s, c, p, m, t) for (s, c), (t, p, m) in newest.items()}
+    got = {tuple(r) for r in ingest.season_releases(spark, tables(scale)).collect()}
+    assert got == expected
