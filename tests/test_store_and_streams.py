@@ -109,3 +109,68 @@ def test_batch_search_counts_requests_once(spark):
     once = collect(answer_searches(requests, rows))
     twice = collect(answer_searches(requests.unionByName(requests), rows))
     assert once == twice and once == collect(search.search_request_batch(spark, tables("odd")))
+
+
+class InjectedStop(RuntimeError):
+    """A made-up failure standing for a process lost in the middle of a batch."""
+
+
+def fail_once(monkeypatch, module, folder_key):
+    """Make the first log write to ``folder_key`` fail after the batch's other writes."""
+    original = module.write_batch_log
+    state = {"failed": False}
+
+    def flaky(rows, root, batch_id):
+        if root.endswith(folder_key) and batch_id == 1 and not state["failed"]:
+            state["failed"] = True
+            raise InjectedStop("stopped in the middle of a batch")
+        return original(rows, root, batch_id)
+
+    monkeypatch.setattr(module, "write_batch_log", flaky)
+    return state
+
+
+def run_until_done(start):
+    for _ in range(3):
+        query = start()
+        try:
+            query.awaitTermination()
+            return
+        except Exception as error:
+            assert "stopped in the middle of a batch" in str(error)
+    raise AssertionError("the stream did not finish after a restart")
+
+
+def test_archive_stream_recovers_from_a_stop_inside_a_batch(spark, scratch, monkeypatch):
+    landed_rows = read_table(spark, tables("odd"), "season_archives")
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    for position, staging in land_in_batches(spark, landed_rows, scratch, 3, seed=5):
+        move_parquet(staging, landing, f"batch-{position}.parquet")
+    state = fail_once(monkeypatch, archive_ingest, "releases")
+    root = os.path.join(scratch, "ingest")
+    run_until_done(
+        lambda: archive_ingest.start_archive_ingest(
+            archive_ingest.landed_archive_stream(spark, landing), root, available_now=True
+        )
+    )
+    assert state["failed"]
+    assert collect(archive_ingest.read_ingested(spark, root)) == collect(archives.ingest_archives(landed_rows))
+
+
+def test_search_stream_recovers_from_a_stop_inside_a_batch(spark, scratch, monkeypatch):
+    requests = read_table(spark, tables("odd"), "search_requests")
+    rows = read_table(spark, tables("odd"), "land_rows")
+    landing = os.path.join(scratch, "requests")
+    os.makedirs(landing)
+    for position, staging in land_in_batches(spark, requests, scratch, 3, seed=9):
+        move_parquet(staging, landing, f"batch-{position}.parquet")
+    state = fail_once(monkeypatch, search_answers, "counts")
+    root = os.path.join(scratch, "answers")
+    run_until_done(
+        lambda: search_answers.start_search_answers(
+            search_answers.request_stream(spark, landing), rows, root, available_now=True
+        )
+    )
+    assert state["failed"]
+    assert collect(search_answers.read_answers(spark, root)) == collect(answer_searches(requests, rows))
