@@ -174,3 +174,20 @@ def test_search_stream_recovers_from_a_stop_inside_a_batch(spark, scratch, monke
     )
     assert state["failed"]
     assert collect(search_answers.read_answers(spark, root)) == collect(answer_searches(requests, rows))
+
+
+def test_failed_store_write_leaves_partitions_whole(spark, scratch):
+    rows = season_rows(spark, "sf0.01")
+    root = os.path.join(scratch, "store")
+    schema = store.store_schema(rows)
+    store.write_store(rows, root)
+    before = collect(store.read_store(spark, root, schema))
+    # A made-up failure: some rows fail mid-job while others are already written.
+    poisoned = rows.withColumn(
+        "note", F.when(F.col("line_no") == 7, F.raise_error(F.lit("made-up write failure"))).otherwise(F.col("note"))
+    )
+    with pytest.raises(Exception, match="made-up write failure"):
+        store.write_store(poisoned, root)
+    assert collect(store.read_store(spark, root, schema)) == before
+    store.write_store(rows, root)
+    assert collect(store.read_store(spark, root, schema)) == before
