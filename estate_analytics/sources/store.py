@@ -73,8 +73,17 @@ def read_store(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     releases = current_releases(spark, root)
     if releases is None:
         return table
-    keys = [*PARTITIONS, "path"]
-    return table.join(broadcast_if_small(releases, MAX_BROADCAST_RELEASES), keys, "left_semi")
+    return keep_releases(table, releases)
+
+
+def keep_releases(rows: DataFrame, releases: DataFrame) -> DataFrame:
+    """Rows whose (season, city_code, path) is a current release; NULL keys match NULL."""
+    current = broadcast_if_small(releases.select(*PARTITIONS, "path"), MAX_BROADCAST_RELEASES)
+    condition = None
+    for key in (*PARTITIONS, "path"):
+        test = rows[key].eqNullSafe(current[key])
+        condition = test if condition is None else condition & test
+    return rows.join(current, condition, "left_semi")
 
 
 def read_slice(

@@ -17,7 +17,6 @@ from pyspark.sql.streaming import StreamingQuery
 from estate_analytics.schema import store_schema
 from estate_analytics.sources import archives, store
 from estate_analytics.streaming.progress import read_log, write_batch_log
-from estate_analytics.workspace import broadcast_if_small
 
 RELEASE_SCHEMA = "season string, city_code string, path string, member string, modification_time timestamp_ntz"
 
@@ -86,10 +85,7 @@ def read_ingested(spark: SparkSession, root: str) -> DataFrame:
     order = F.struct("modification_time", "path")
     current = log.groupBy("season", "city_code").agg(F.max_by("path", order).alias("path"))
     rows = spark.read.schema(store_schema()).parquet(paths["store"])
-    keys = ["season", "city_code", "path"]
-    return rows.join(broadcast_if_small(current, store.MAX_BROADCAST_RELEASES), keys, "left_semi").select(
-        *STORE_COLUMNS
-    )
+    return store.keep_releases(rows, current).select(*STORE_COLUMNS)
 
 
 def landed_archive_stream(

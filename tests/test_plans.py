@@ -83,7 +83,9 @@ def test_store_write_rebalances_and_tracked_reads_prune(spark, scratch):
     sliced = store.read_slice(spark, root, store.store_schema(rows), ["108S2"], ["A"])
     plan = plan_text(sliced)
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
-    assert len(scans) == 2 and all("PartitionFilters: [" in s and "108S2" in s for s in scans)
+    data = [line for line in scans if "_releases" not in line]
+    assert len(scans) == 2 and len(data) == 1
+    assert "PartitionFilters: [" in data[0] and "108S2" in data[0].split("PartitionFilters: [")[1]
     assert sliced.count() > 0
 
 

@@ -191,3 +191,15 @@ def test_failed_store_write_leaves_partitions_whole(spark, scratch):
     assert collect(store.read_store(spark, root, schema)) == before
     store.write_store(rows, root)
     assert collect(store.read_store(spark, root, schema)) == before
+
+
+def test_release_filter_keeps_null_keys(spark, scratch):
+    rows = spark.createDataFrame(
+        [("p1", 3, None, "A"), ("p1", 4, None, "A"), ("p0", 3, "108S2", "F"), ("old", 3, "108S2", "F")],
+        "path string, record_no bigint, season string, city_code string",
+    )
+    releases = spark.createDataFrame([("p1", None, "A"), ("p0", "108S2", "F")], "path string, season string, city_code string")
+    root = os.path.join(scratch, "store")
+    store.write_store(rows, root, releases=releases)
+    got = sorted(tuple(r) for r in store.read_store(spark, root, store.store_schema(rows)).collect())
+    assert got == [("p0", 3, "108S2", "F"), ("p1", 3, None, "A"), ("p1", 4, None, "A")]
