@@ -42,11 +42,16 @@ def _process(paths: dict[str, str]):
             )
             previous = read_log(spark, paths["releases"], RELEASE_SCHEMA, before=batch_id)
             order = F.struct("modification_time", "path")
-            current = previous.groupBy("season", "city_code").agg(F.max_by(order, order).alias("_current"))
+            current = previous.groupBy("season", "city_code").agg(
+                F.max_by(order, order).alias("_current")
+            ).withColumnsRenamed({"season": "_season", "city_code": "_city_code"})
+            same_partition = candidates["season"].eqNullSafe(current["_season"]) & candidates[
+                "city_code"
+            ].eqNullSafe(current["_city_code"])
             newer = (
-                candidates.join(current, ["season", "city_code"], "left")
+                candidates.join(current, same_partition, "left")
                 .filter(F.col("_current").isNull() | (F.struct("modification_time", "path") > F.col("_current")))
-                .drop("_current")
+                .drop("_current", "_season", "_city_code")
                 .persist()
             )
             if not newer.isEmpty():

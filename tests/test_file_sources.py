@@ -166,3 +166,23 @@ def test_newer_release_without_records_empties_its_partition(spark, scratch):
         archive_ingest.start_archive_ingest(stream, stream_root, available_now=True).awaitTermination()
     streamed = {(r.city_code, r.path.rsplit("/", 2)[-2]) for r in archive_ingest.read_ingested(spark, stream_root).collect()}
     assert streamed == {("F", "2")}
+
+
+def test_stream_keeps_newest_release_when_season_is_unknown(spark, scratch):
+    from estate_analytics.streaming import archive_ingest
+
+    arrivals, root = os.path.join(scratch, "arrivals"), os.path.join(scratch, "stream")
+    # Made-up archives whose names carry no season; the older one lands last.
+    newer = {"A_lvr_land_A.csv": city_file("A")}
+    older = {"A_lvr_land_A.csv": HEADER + "\n" + LABEL + "\n" + RECORDS[0] + "\n"}
+    for folder, name, members, stamp in [("2", "latest.zip", newer, 1_700_000_000), ("1", "early.zip", older, 1_600_000_000)]:
+        os.makedirs(os.path.join(arrivals, folder))
+        target = os.path.join(arrivals, folder, name)
+        with open(target, "wb") as out:
+            out.write(zip_of(members))
+        os.utime(target, (stamp, stamp))
+        stream = archive_ingest.zip_file_stream(spark, arrivals)
+        archive_ingest.start_archive_ingest(stream, root, available_now=True).awaitTermination()
+    got = archive_ingest.read_ingested(spark, root).collect()
+    assert {(r.season, r.city_code, r.path.rsplit("/", 1)[-1]) for r in got} == {(None, "A", "latest.zip")}
+    assert len(got) == 3
