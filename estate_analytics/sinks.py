@@ -22,7 +22,9 @@ def write_parts(documents: DataFrame, root: str, outputs: dict[int, str] = PART_
     A part with no document writes no output.  The documents are one row per
     city (or city and year); they are written once to the shared folder so
     that finding the parts present and the writes do not recompute the
-    report.  Returns the folders written, by part.
+    report.  Returns the folders written, by part.  A part left empty keeps
+    whatever an earlier run wrote to the same root, so each run should write
+    to a fresh root, as the report jobs do.
     """
     documents = materialize(documents, "report-documents")
     present = {r["part"] for r in documents.select("part").distinct().collect()}
