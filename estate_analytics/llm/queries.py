@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from estate_analytics.llm import byte_bpe, exact_copies, packing, sketches
 from estate_analytics.sources.tables import read_table
+from estate_analytics.workspace import materialize
 
 SEQUENCE_TOKENS = 4096
 
@@ -65,7 +66,7 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     digests = pieces.select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")
     )
-    return packing.pack(digests, SEQUENCE_TOKENS)
+    return packing.pack(materialize(digests, "pieces"), SEQUENCE_TOKENS)
 
 
 def text_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
