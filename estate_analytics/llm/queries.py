@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estate_analytics.llm import byte_bpe, exact_copies, packing, sketches
+from estate_analytics.llm import byte_bpe, exact_copies, near_copies, packing, sketches
 from estate_analytics.sources.tables import read_table
 from estate_analytics.workspace import materialize
 
@@ -85,3 +85,13 @@ def byte_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint and its group of near copies."""
+    groups = near_copies.near_groups(read_table(spark, tables_dir, "documents"))
+    return groups.select(
+        "doc_id",
+        F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"),
+        "component_id",
+    )
