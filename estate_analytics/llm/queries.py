@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estate_analytics.llm import byte_bpe, exact_copies, near_copies, packing, sketches
+from estate_analytics.llm import byte_bpe, exact_copies, near_copies, packing, repeats, sketches
 from estate_analytics.sources.tables import read_table
 from estate_analytics.workspace import materialize
 
@@ -95,3 +95,10 @@ def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"),
         "component_id",
     )
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without passages of 400 bytes that occur elsewhere."""
+    return repeats.without_repeats(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
