@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estate_analytics.llm import byte_bpe, exact_copies, near_copies, packing, repeats, sketches
+from estate_analytics.llm import byte_bpe, exact_copies, language, near_copies, packing, repeats, sketches
 from estate_analytics.sources.tables import read_table
 from estate_analytics.workspace import materialize
 
@@ -19,6 +19,20 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _fold(parts: int) -> Column:
+    """The part of each document when the table is split by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's language, learned from three quarters of the table."""
+    documents = read_table(spark, tables_dir, "documents").withColumn("held_out", _fold(4) == 2)
+    model = language.learn_languages(documents.where("not held_out"))
+    return language.label_languages(documents, model).select(
+        "doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score", "spans"
+    )
+
+
 def text_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's fingerprint beside those of an edited copy and of the next document.
 
