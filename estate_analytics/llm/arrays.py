@@ -18,12 +18,14 @@ BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
 
-def kept(name: str, make: Callable):
-    """An object that a worker process makes once and keeps from task to task."""
+def kept(name: str, made_from: str, make: Callable):
+    """An object that a worker process keeps from task to task, while ``made_from`` is the same."""
     module = sys.modules.setdefault("_estate_llm_kept", types.ModuleType("_estate_llm_kept"))
-    if not hasattr(module, name):
-        setattr(module, name, make())
-    return getattr(module, name)
+    held = module.__dict__
+    if held.get(name, (None,))[0] != made_from:
+        held.pop(name, None)
+        held[name] = (made_from, make())
+    return held[name][1]
 
 
 def slices(batch: pa.RecordBatch, rows: int = 500) -> Iterator[pa.RecordBatch]:
@@ -83,7 +85,7 @@ def word_bounds(
 
 
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    held = kept("powers", dict)
+    held = kept("powers", "", dict)
     if len(held.get("up", ())) < n:
         size = max(n, 1 << 21) + 1
         for name, base in (("up", BASE), ("down", INVERSE)):

@@ -137,7 +137,7 @@ def _mapped(df: DataFrame, source: str, target: str, ranks_path: str, decode: bo
     """``df`` with one more binary column, made from ``source`` in Arrow batches."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = kept(f"byte_bpe_{ranks_path}", lambda: ByteBpe(ranks_path))
+        coder = kept("byte_bpe", ranks_path, lambda: ByteBpe(ranks_path))
         for batch in (part for whole in batches for part in slices(whole)):
             values = batch.column(source_at).to_pylist()
             made = map(coder.decode, values) if decode else coder.encode(values)

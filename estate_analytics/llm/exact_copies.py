@@ -20,6 +20,7 @@ LEAD = 24
 # A text is dealt out once its copies exceed this share of an average partition.
 SHARE = 4
 MAX_BROADCAST_ROWS = 100_000
+MAX_DROPPED_ROWS = 1_000_000
 
 
 def normalized(text: str = "text") -> Column:
@@ -76,5 +77,5 @@ def copy_groups(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataF
 
 def without_copies(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``df`` that stay when every group of equal texts keeps one."""
-    kept = copy_groups(df, key, text).where("kept").select(key)
-    return df.join(kept, key, "left_semi")
+    dropped = copy_groups(df, key, text).where("not kept").select(key)
+    return df.join(broadcast_if_small(dropped, MAX_DROPPED_ROWS), key, "left_anti")

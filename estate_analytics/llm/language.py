@@ -19,10 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estate_analytics.llm.arrays import text_blocks
+from estate_analytics.workspace import broadcast_if_small, materialize
 
 BUCKETS = 1 << 16
 SWITCH_PENALTY = 12.0
 UNKNOWN = "und"
+MAX_REJECTED_ROWS = 1_000_000
 # First lead byte in UTF-8 of each script's letters: Latin, Greek, Cyrillic,
 # Hebrew, Arabic, South and South-East Asian, other, kana, Han, Hangul, rare.
 SCRIPT_STARTS = (0x00, 0xCD, 0xD0, 0xD6, 0xD8, 0xE0, 0xE2, 0xE3, 0xE4, 0xEA, 0xEE)
@@ -231,3 +233,10 @@ def label_languages(
         spans = F.array().cast("array<struct<lang: string, first: long, last: long>>")
         return nothing.withColumn("spans", spans)
     return df.select(key, text).mapInArrow(run, kinds)
+
+
+def in_known_language(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of ``df`` whose text is in some language, learned from its own column ``lang``."""
+    labels = label_languages(df, learn_languages(df, text), key, text)
+    rejected = materialize(labels.where(F.col("lang_pred") == UNKNOWN).select(key), "rejected")
+    return df.join(broadcast_if_small(rejected, MAX_REJECTED_ROWS), key, "left_anti")

@@ -26,6 +26,7 @@ MAX_BITS = 4
 # A group of more fingerprints with equal blocks is cut again by its other bits.
 MAX_GROUP = 10_000
 MAX_BROADCAST_ROWS = 100_000
+MAX_DROPPED_ROWS = 1_000_000
 
 
 def _majority(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -206,5 +207,5 @@ def near_groups(
 
 def without_near_copies(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``df`` that stay when every group of near copies keeps one."""
-    kept = near_groups(df, key, text).where(F.col(key) == F.col("component_id")).select(key)
-    return df.join(kept, key, "left_semi")
+    dropped = near_groups(df, key, text).where(F.col(key) != F.col("component_id")).select(key)
+    return df.join(broadcast_if_small(dropped, MAX_DROPPED_ROWS), key, "left_anti")

@@ -231,7 +231,7 @@ def token_pieces(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = kept(f"word_ids_{tokenizer_path}", lambda: WordIds(tokenizer_path))
+        coder = kept("word_ids", tokenizer_path, lambda: WordIds(tokenizer_path))
         end = np.array([end_id], "<u4").tobytes()
         for batch in (part for whole in batches for part in slices(whole)):
             rows, pieces, starts, ids = [], [], [], []

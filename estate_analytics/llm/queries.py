@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estate_analytics.llm import byte_bpe, exact_copies, language, near_copies, packing, repeats, sketches
+from estate_analytics.llm import byte_bpe, exact_copies, kneser_ney, language, main_text, near_copies, packing, repeats, sketches, toxicity
 from estate_analytics.sources.tables import read_table
 from estate_analytics.workspace import materialize
 
@@ -69,13 +69,10 @@ def text_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's tokens placed in sequences of at most 4096 tokens."""
+def pack_documents(documents: DataFrame) -> DataFrame:
+    """The documents' tokens placed in sequences of at most 4096 tokens."""
     pieces = packing.token_pieces(
-        read_table(spark, tables_dir, "documents"),
-        _tokenizer("word_bpe_49k.json"),
-        SEQUENCE_TOKENS,
-        end_id=1,
+        documents, _tokenizer("word_bpe_49k.json"), SEQUENCE_TOKENS, end_id=1
     )
     digests = pieces.select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")
@@ -83,6 +80,11 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack(materialize(digests, "pieces"), SEQUENCE_TOKENS)
 
 
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's tokens placed in sequences of at most 4096 tokens."""
+    return pack_documents(read_table(spark, tables_dir, "documents"))
+
+
 def text_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's group of texts that are equal but for the case of A-Z."""
     return exact_copies.copy_groups(read_table(spark, tables_dir, "documents"))
@@ -116,3 +118,38 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeats.without_repeats(read_table(spark, tables_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from the labels of four fifths of the table."""
+    documents = read_table(spark, tables_dir, "documents").withColumn("held_out", _fold(5) == 0)
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
+    model = toxicity.learn_toxicity(documents.where("not held_out").join(labels, "doc_id"))
+    return toxicity.score_toxicity(documents, model).select(
+        "doc_id",
+        (_fold(5) == 0).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every web page, without what stands around it."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return main_text.extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's log10 probability by a model counted over six sevenths of the table."""
+    documents = read_table(spark, tables_dir, "documents").withColumn("held_out", _fold(7) == 2)
+    model = kneser_ney.learn_model(documents.where("not held_out"))
+    return kneser_ney.score_texts(documents, model).select(
+        "doc_id",
+        (_fold(7) == 2).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )

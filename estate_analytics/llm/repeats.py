@@ -266,14 +266,19 @@ def _kept_bytes(data: np.ndarray, spans: list[tuple[int, int]], length: int):
 
 
 def without_repeats(
-    df: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH
+    df: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    length: int = LENGTH,
+    as_text: bool = False,
 ) -> DataFrame:
     """``key``, n_bytes, n_removed, n_spans and the remaining bytes (``kept``) of each text.
 
     Each byte goes that a string of ``length`` bytes covers which also starts
     anywhere else in the table, the same text included.  NULL counts as an empty
     text; texts shorter than ``length`` stay as they are.  Removal may cut a
-    character of several bytes in two.
+    character of several bytes in two; with ``as_text``, kept is a string
+    without such halves.
     """
     spans = repeated_spans(df, key, text, length).withColumnRenamed(key, "id")
     gathered = spans.groupBy("id").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
@@ -291,7 +296,9 @@ def without_repeats(
                     rest, runs = _kept_bytes(np.frombuffer(data, np.uint8), pairs, length)
                     kept = rest.tobytes()
                 out.append((len(data), len(data) - len(kept), runs, kept))
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+            if as_text:
+                out = [(*x, rest.decode("utf-8", "ignore")) for *x, rest in out]
+            kinds = [pa.int64()] * 3 + [pa.string() if as_text else pa.binary()]
             columns = [pa.array(x, k) for x, k in zip(zip(*out, strict=True), kinds, strict=True)]
             names = [key, "n_bytes", "n_removed", "n_spans", "kept"]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names)
@@ -299,5 +306,9 @@ def without_repeats(
     return (
         texts.join(gathered, "id", "left")
         .select("id", "text", "spans")
-        .mapInArrow(run, f"`{key}` {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
+        .mapInArrow(
+            run,
+            f"`{key}` {kind}, n_bytes long, n_removed long, n_spans long,"
+            f" kept {'string' if as_text else 'binary'}",
+        )
     )
