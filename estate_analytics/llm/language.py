@@ -190,7 +190,7 @@ def label_languages(
         names = np.array([*model.names, UNKNOWN], object)
         for batch in batches:
             texts = batch.column(1)
-            for row, end, data, offsets in text_blocks(pc.utf8_lower(texts), 1 << 23):
+            for row, end, data, offsets in text_blocks(pc.utf8_lower(texts)):
                 words = letter_words(data, offsets)
                 n = end - row
                 path = best_path(word_scores(words, model), words.rows, penalty).astype(np.int64)
