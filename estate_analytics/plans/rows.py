@@ -98,10 +98,13 @@ NORMALIZE_ROC_DATES_SQL = (
 )
 
 
-def roc_date_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Data rows with a missing or unreadable sale date, written to a quarantine table."""
+def roc_date_check(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Data rows with a missing or unreadable sale date, written to a quarantine table.
+
+    With ``strict`` the job fails when there is any such row.
+    """
     problems = quality.roc_date_problems(read_table(spark, tables_dir, "land_rows"))
-    return quality.write_quarantine(problems, new_run_dir(spark, "roc-date-quarantine"))
+    return quality.write_quarantine(problems, new_run_dir(spark, "roc-date-quarantine"), strict)
 
 
 ROC_DATE_CHECK_SQL = (

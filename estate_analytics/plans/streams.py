@@ -1,9 +1,10 @@
 """Streaming jobs run to completion over the landed tables.
 
-The tables folder is read as a file stream (the table's file is the one
-landed file), processed with an available-now trigger, and the final output
-is returned.  In production the same start functions run on a landing folder
-with a processing-time trigger.
+A table stored as a folder of files is streamed from that folder; one stored as
+a single file is the one landed file of the tables folder.  Everything landed is
+processed with an available-now trigger, and the final output is returned.  In
+production the same start functions run on a landing folder with a
+processing-time trigger.
 """
 
 from __future__ import annotations
@@ -16,8 +17,12 @@ from estate_analytics.workspace import new_run_dir
 
 
 def _table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    schema = read_table(spark, tables_dir, name).schema
-    return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    table = read_table(spark, tables_dir, name)
+    # Old files count however much younger the newest one is.
+    reader = spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
+    if [x.rsplit("/", 1)[-1] for x in table.inputFiles()] == [f"{name}.parquet"]:
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def archive_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,22 +17,34 @@ def write_json_lines(df: DataFrame, column: str, path: str) -> None:
     df.select(column).write.mode("overwrite").text(path)
 
 
+def _holds_lines(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and has any line."""
+    try:
+        return not spark.read.text(path).isEmpty()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
 def write_parts(documents: DataFrame, root: str, outputs: dict[int, str] = PART_OUTPUTS) -> dict[int, str]:
     """Write each part's documents as JSON Lines to its own folder below ``root``.
 
-    A part with no document writes no output.  The documents are one row per
+    A part with no document writes no output; where an earlier run left some, it
+    is replaced by an empty one.  The documents are one row per
     city (or city and year); they are written once to the shared folder so
     that finding the parts present and the writes do not recompute the
-    report.  Returns the folders written, by part.  A part left empty keeps
-    whatever an earlier run wrote to the same root, so each run should write
-    to a fresh root, as the report jobs do.
+    report.  Returns the folders written, by part.
     """
     documents = materialize(documents, "report-documents")
     present = {r["part"] for r in documents.select("part").distinct().collect()}
     written = {}
     for part, name in outputs.items():
-        if part in present:
-            target = f"{root.rstrip('/')}/{name}"
+        target = f"{root.rstrip('/')}/{name}"
+        if part not in present:
+            if _holds_lines(documents.sparkSession, target):
+                write_json_lines(documents.filter("false"), "document", target)
+        else:
             write_json_lines(documents.filter(F.col("part") == part), "document", target)
             written[part] = target
     return written

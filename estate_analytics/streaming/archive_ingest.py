@@ -82,11 +82,14 @@ def read_ingested(spark: SparkSession, root: str) -> DataFrame:
 
     Only rows of each partition's current release (the newest in the release
     log) are kept, so a newer release without data rows empties its partition.
+    Before any readable archive has landed the store is an empty table.
     """
     from estate_analytics.schema import STORE_COLUMNS
 
     paths = layout(root)
     log = read_log(spark, paths["releases"], RELEASE_SCHEMA)
+    if log.isEmpty():
+        return spark.createDataFrame([], store_schema()).select(*STORE_COLUMNS)
     order = F.struct("modification_time", "path")
     current = log.groupBy("season", "city_code").agg(F.max_by("path", order).alias("path"))
     rows = spark.read.schema(store_schema()).parquet(paths["store"])

@@ -45,6 +45,7 @@ def _drop_local_copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
 def layout(root: str) -> dict[str, str]:
     return {
         "positions": f"{root}/positions",
+        "ready": f"{root}/ready",
         "counts": f"{root}/counts",
         "matches": f"{root}/matches",
         "checkpoint": f"{root}/checkpoint",
@@ -52,7 +53,11 @@ def layout(root: str) -> dict[str, str]:
 
 
 def write_positions(rows: DataFrame, root: str) -> None:
-    """Write the searchable positions once, partitioned by district."""
+    """Write the searchable positions once, partitioned by district.
+
+    A row in the table ``ready`` follows when they are complete, so what a
+    stopped write leaves behind is never taken for the whole table.
+    """
     positions = searchable_positions(rows).select(*POSITION, "total_floors", "building_state", "district")
     (
         positions.hint("rebalance", "district")
@@ -60,6 +65,7 @@ def write_positions(rows: DataFrame, root: str) -> None:
         .partitionBy("district")
         .parquet(layout(root)["positions"])
     )
+    write_batch_log(rows.sparkSession.range(1), layout(root)["ready"], 0)
 
 
 def _process(spark: SparkSession, paths: dict[str, str]):
@@ -89,13 +95,11 @@ def start_search_answers(
     """Start answering a stream of search requests against ``rows`` below ``root``.
 
     Restarting with the same root resumes from the last committed batch.  The
-    positions table is written on the first start only.
+    positions table is written on the first start only, or again if that was stopped.
     """
     spark = rows.sparkSession
     paths = layout(root)
-    try:
-        spark.read.schema(POSITION_SCHEMA).parquet(paths["positions"]).limit(1).collect()
-    except Exception:
+    if read_log(spark, paths["ready"], "id long").isEmpty():
         write_positions(rows, root)
     # Streaming de-duplication has no map-side partial step, so copies of a
     # request (possibly a large share of the log) are collapsed within each
