@@ -1,7 +1,6 @@
 """Column expressions: each takes and returns a Column and stays JVM-side."""
 
 from estate_analytics.functions.csv_text import (
-    bind_by_header,
     cell_value,
     csv_fields,
     csv_header,
@@ -25,7 +24,6 @@ from estate_analytics.functions.patterns import like_contains
 
 __all__ = [
     "archive_season",
-    "bind_by_header",
     "cell_value",
     "chinese_numeral",
     "city_code_of",

@@ -4,7 +4,8 @@ Spark's CSV reader needs files and binds columns by position, but city files
 arrive as text cells (downloaded files, archive members) whose headers differ
 in order.  These expressions parse such a cell in place: records split on LF,
 CRLF or CR outside double quotes, fields split on commas outside quotes,
-doubled quotes unescaped, empty fields NULL, nothing trimmed.  All of it is
+doubled quotes unescaped, text after a closing quote kept, empty fields NULL,
+nothing trimmed.  All of it is
 built-in expressions, so it runs on executors without a Python worker.
 """
 
@@ -13,18 +14,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A double-quoted field: any run of non-quotes or doubled quotes.  Possessive
-# quantifiers keep the regex engine from recursing once per character.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-# One record and its line end; the record is group 1.  A field is quoted, or
-# does not start with a quote (a stray quote inside it is kept as text).  The
+# A field that starts with a quote: any run of non-quotes or doubled quotes up to
+# the closing quote, then whatever stands before the next comma or line end.  A
+# quote that is never closed runs to the end of the text.  Possessive quantifiers
+# keep the regex engine from recursing once per character.
+_QUOTED = r'"(?:[^"]++|"")*+(?:"[^,\r\n]*+|\z)'
+_FIELD = rf'(?:{_QUOTED}|[^,"\r\n][^,\r\n]*+)?+'
+# One record and its line end; the record is group 1.  Every text matches from its
+# first character, so malformed quotes never cost the cells before them.  The
 # lookahead stops the search from ending with an empty match at the end.
-RECORD_PATTERN = (
-    rf'(?!\z)((?:{_QUOTED}|[^,"\r\n][^,\r\n]*+)?+(?:,(?:{_QUOTED}|[^,"\r\n][^,\r\n]*+)?+)*+)'
-    r"(?:\r\n|\n|\r|\z)"
-)
-# One field of a record, at the start or right after a comma; group 1.
-FIELD_PATTERN = rf'(?:^|(?<=,))((?:{_QUOTED}|[^,"][^,]*+)?+)'
+RECORD_PATTERN = rf"(?!\z)({_FIELD}(?:,{_FIELD})*+)(?:\r\n|\n|\r|\z)"
+# One field with the comma before it, in a record that got a leading comma; group 1.
+FIELD_PATTERN = rf",({_FIELD})"
+# The quoted part of a field (group 1) and the text after its closing quote (group 2).
+_QUOTED_PARTS = r'(?s)^"((?:[^"]++|"")*+)"?(.*)$'
 BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -59,14 +62,14 @@ def cell_value(raw: Column) -> Column:
 
 def _raw_fields(record: Column) -> Column:
     return F.when(F.instr(record, '"') == 0, F.split(record, ",", -1)).otherwise(
-        F.regexp_extract_all(record, F.lit(FIELD_PATTERN), 1)
+        F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
     )
 
 
 def _unquote(field: Column) -> Column:
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(quoted, inner).otherwise(field)
+    quoted = F.replace(F.regexp_extract(field, _QUOTED_PARTS, 1), F.lit('""'), F.lit('"'))
+    rest = F.regexp_extract(field, _QUOTED_PARTS, 2)
+    return F.when(field.startswith('"'), F.concat(quoted, rest)).otherwise(field)
 
 
 def csv_fields(record: Column | str) -> Column:
@@ -79,12 +82,6 @@ def csv_header(record: Column | str) -> Column:
     return F.transform(_raw_fields(_col(record)), _unquote)
 
 
-def bind_by_header(header: Column, fields: Column, name: str) -> Column:
-    """The value under header ``name``; NULL when the header or cell is missing."""
-    position = F.array_position(header, F.lit(name))
-    return F.when(position > 0, F.try_element_at(fields, position.cast("int")))
-
-
 def header_map(header: Column, fields: Column) -> Column:
     """A map from each header name to the record's value.
 
