@@ -1,14 +1,18 @@
-"""Landing jobs: season keys, archive and CSV file scans, and the season store."""
+"""Landing jobs: season keys, archive and CSV file scans, and the season store.
+
+Jobs that fill a store take its folder as ``root``: a later run into the same
+folder replaces only the season and city partitions it brings.  Without one they
+write to a new folder below the shared one.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from estate_analytics.functions.paths import archive_season
-from estate_analytics.operators import events, prepare
-from estate_analytics.schema import LAND_ROW_COLUMNS, STORE_COLUMNS
+from estate_analytics.operators import changes, events, prepare
+from estate_analytics.schema import HEADER_COLUMNS, LAND_ROW_COLUMNS, STORE_COLUMNS, store_schema
 from estate_analytics.sinks import read_parts, write_parts
 from estate_analytics.sources import archives, csv_files, store
 from estate_analytics.sources.tables import read_table
@@ -37,17 +41,12 @@ def _store_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepare.with_season(rows).select(*SEASON_STORE_COLUMNS)
 
 
-def _write_season_store(spark: SparkSession, tables_dir: str) -> tuple[str, StructType]:
+def season_store(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Parsed rows written to the store by season and city code, read back whole."""
     rows = _store_rows(spark, tables_dir)
-    root = new_run_dir(spark, "season-store")
+    root = root or new_run_dir(spark, "season-store")
     store.write_store(rows, root)
-    return root, store.store_schema(rows)
-
-
-def season_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parsed rows written to the store by season and city code, read back whole."""
-    root, schema = _write_season_store(spark, tables_dir)
-    return store.read_store(spark, root, schema).select(*SEASON_STORE_COLUMNS)
+    return store.read_store(spark, root, store.store_schema(rows)).select(*SEASON_STORE_COLUMNS)
 
 
 SEASON_STORE_SQL = (
@@ -61,10 +60,18 @@ def season_slice(
     tables_dir: str,
     seasons: tuple[str, ...] = ("108S2", "99S4"),
     city_codes: tuple[str, ...] = ("A", "F"),
+    root: str | None = None,
 ) -> DataFrame:
-    """Seasons 108S2 and 99S4 of cities A and F read back from the store."""
-    root, schema = _write_season_store(spark, tables_dir)
-    chosen = store.read_slice(spark, root, schema, list(seasons), list(city_codes))
+    """Seasons 108S2 and 99S4 of cities A and F read back from the store.
+
+    A store that :func:`season_store` left at ``root`` is only read, and of it
+    only the chosen partitions; otherwise the store is written first.
+    """
+    rows = _store_rows(spark, tables_dir)
+    root = root or new_run_dir(spark, "season-store")
+    if not store.exists(spark, root):
+        store.write_store(rows, root)
+    chosen = store.read_slice(spark, root, store.store_schema(rows), list(seasons), list(city_codes))
     return chosen.select(*SEASON_STORE_COLUMNS)
 
 
@@ -83,53 +90,82 @@ def csv_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv_files.header_check(read_table(spark, tables_dir, "csv_files"))
 
 
-def city_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Downloaded city files loaded into the store, the newest file per season and city."""
-    files = read_table(spark, tables_dir, "csv_files")
-    winners = materialize(csv_files.latest_files(files), "csv-winners")
-    rows = csv_files.ingest_csv_files(files, winners)
-    root = new_run_dir(spark, "csv-store")
-    store.write_store(rows, root, releases=winners)
-    return store.read_store(spark, root, store.store_schema(rows)).select(*STORE_COLUMNS)
+def _store_csv_files(files: DataFrame, releases: DataFrame, root: str) -> None:
+    chosen = materialize(releases, "csv-releases")
+    store.write_store(csv_files.ingest_csv_files(files, chosen), root, releases=chosen)
+
+
+def _store_archives(landed: DataFrame, root: str) -> None:
+    """Load the newest releases of the landed archives and list the unreadable ones."""
+    inventory = materialize(archives.archive_inventory(landed), "archive-inventory")
+    archives.unreadable_archives(inventory).write.mode("overwrite").parquet(f"{root}-unreadable")
+    winners = materialize(archives.latest_members(inventory), "archive-winners")
+    store.write_store(archives.ingest_archives(landed, winners=winners), root, releases=winners)
+
 
+def _stored(spark: SparkSession, root: str) -> DataFrame:
+    return store.read_store(spark, root, store_schema()).select(*STORE_COLUMNS)
 
-def _checked_inventory(landed: DataFrame) -> DataFrame:
-    """The archive inventory, written once: it feeds the error list and the winners."""
-    return materialize(archives.archive_inventory(landed), "archive-inventory")
+
+def city_csv_ingest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Downloaded city files loaded into the store, the newest file per season and city."""
+    files = read_table(spark, tables_dir, "csv_files")
+    root = root or new_run_dir(spark, "csv-store")
+    _store_csv_files(files, csv_files.latest_files(files), root)
+    return _stored(spark, root)
 
 
 def archive_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of the city sale members of every complete landed archive.
 
-    Archives that cannot be opened are written to an error list by path.
+    The archives are opened once, into a table of member texts; those that
+    cannot be opened are written to an error list by path.
     """
-    landed = read_table(spark, tables_dir, "season_archives")
-    archives.unreadable_archives(archives.archive_inventory(landed)).write.mode("overwrite").parquet(
-        new_run_dir(spark, "unreadable-archives")
-    )
-    return archives.archive_members(landed)
+    texts = materialize(archives.member_texts(read_table(spark, tables_dir, "season_archives")), "member-texts")
+    archives.unreadable_archives(texts).write.parquet(new_run_dir(spark, "unreadable-archives"))
+    return archives.member_records(texts)
 
 
-def _ingest_season_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the store from the landed archives (listing unreadable ones) and read it back."""
-    landed = read_table(spark, tables_dir, "season_archives")
-    inventory = _checked_inventory(landed)
-    root = new_run_dir(spark, "archive-store")
-    archives.unreadable_archives(inventory).write.mode("overwrite").parquet(f"{root}-unreadable")
-    winners = materialize(archives.latest_members(inventory), "archive-winners")
-    rows = archives.ingest_archives(landed, winners=winners)
-    store.write_store(rows, root, releases=winners)
-    return store.read_store(spark, root, store.store_schema(rows)).select(*STORE_COLUMNS)
+def season_ingest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Landed archives loaded into the store: per season and city the newest release."""
+    root = root or new_run_dir(spark, "archive-store")
+    _store_archives(read_table(spark, tables_dir, "season_archives"), root)
+    return _stored(spark, root)
 
 
-def season_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed archives loaded into the store: per season and city the newest release."""
-    return _ingest_season_archives(spark, tables_dir)
+def landed_store(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """One store of archives and downloaded files: per season and city the newest of both."""
+    root = root or new_run_dir(spark, "landed-store")
+    _store_archives(read_table(spark, tables_dir, "season_archives"), root)
+    files = read_table(spark, tables_dir, "csv_files")
+    _store_csv_files(files, store.newer_releases(csv_files.latest_files(files), root), root)
+    return _stored(spark, root)
+
+
+def landed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed record, from archives and from downloaded files, in one layout.
+
+    Archive members keep their published headers, which are renamed; columns
+    that only archives have (season, member) are NULL for downloaded files.
+    """
+    members = archives.archive_members(read_table(spark, tables_dir, "season_archives"))
+    published = members.select(
+        "path", "season", "member", "record_no", *[F.col("fields")[name].alias(name) for name in HEADER_COLUMNS]
+    )
+    return prepare.union_tables([prepare.rename_columns(published), csv_file_scan(spark, tables_dir)])
+
+
+def release_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sale records added, removed or changed by each monthly release of a season and city."""
+    landed = read_table(spark, tables_dir, "monthly_archives")
+    inventory = materialize(archives.archive_inventory(landed), "monthly-inventory")
+    members = archives.city_members(inventory).distinct()
+    return changes.release_changes(members, archives.store_rows_of_members(landed, members))
 
 
 def archive_timeline_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The city timeline report computed from the store built out of landed archives."""
-    sales = events.high_rise_stored_rows(_ingest_season_archives(spark, tables_dir))
+    sales = events.high_rise_stored_rows(season_ingest(spark, tables_dir))
     documents = events.timeline_documents(sales)
     written = write_parts(documents, new_run_dir(spark, "archive-timeline"))
     back = read_parts(spark, written)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from estate_analytics.functions.json import json_object
 from estate_analytics.functions.numerals import chinese_numeral, floor_label
 from estate_analytics.operators import search
+from estate_analytics.plans.ingest import landed_store
 from estate_analytics.plans.sql_fragments import CITY_CASE
 from estate_analytics.schema import LAND_ROW_COLUMNS
 from estate_analytics.sinks import write_json_lines
@@ -92,3 +93,30 @@ SEARCH_REQUEST_BATCH_SQL = (
     "SELECT area_name, building_type, floors, source_file, line_no, count(*) AS copies, requests "
     "FROM m GROUP BY ALL"
 )
+
+
+def store_search(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The logged searches answered from the store of landed archives and downloaded files."""
+    stored = landed_store(spark, tables_dir, root)
+    return search.search_store(read_table(spark, tables_dir, "search_requests"), stored)
+
+
+def unanswered_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged searches that match no sale record, and the condition at which each fails."""
+    requests = read_table(spark, tables_dir, "search_requests")
+    return search.unanswered_searches(requests, read_table(spark, tables_dir, "land_rows"))
+
+
+UNANSWERED_SEARCHES_SQL = (
+    "WITH s AS (SELECT area_name, building_type, floors, count(DISTINCT request_id) AS requests "
+    "FROM search_requests GROUP BY ALL), "
+    f"l AS ({FLOOR_LABELS_SQL}), "
+    "k AS (SELECT DISTINCT district, building_state, total_floors FROM land_rows "
+    f"WHERE {CITY_CASE} IS NOT NULL), "
+    "m AS (SELECT s.*, max(CASE WHEN k.district IS NULL THEN 0 "
+    "WHEN (k.building_state LIKE '%' || s.building_type || '%') IS NOT TRUE THEN 1 "
+    "WHEN (k.total_floors = l.label) IS NOT TRUE THEN 2 ELSE 3 END) AS passed "
+    "FROM s LEFT JOIN l ON s.floors = l.floors LEFT JOIN k ON k.district = s.area_name GROUP BY ALL) "
+    "SELECT area_name, building_type, floors, ['district', 'building_type', 'floors'][passed + 1] AS reason, requests "
+    "FROM m WHERE passed < 3"
+)

@@ -25,9 +25,12 @@ def _table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def archive_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed archives ingested as a stream; returns the resulting store."""
-    root = new_run_dir(spark, "archive-stream")
+def archive_stream_ingest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Landed archives ingested as a stream; returns the resulting store.
+
+    A later run with the same ``root`` resumes after the last finished batch.
+    """
+    root = root or new_run_dir(spark, "archive-stream")
     query = archive_ingest.start_archive_ingest(
         _table_stream(spark, tables_dir, "season_archives"), root, available_now=True
     )
@@ -35,9 +38,12 @@ def archive_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive_ingest.read_ingested(spark, root)
 
 
-def search_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Logged searches answered as a stream; returns the final answers."""
-    root = new_run_dir(spark, "search-stream")
+def search_request_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Logged searches answered as a stream; returns the final answers.
+
+    A later run with the same ``root`` resumes after the last finished batch.
+    """
+    root = root or new_run_dir(spark, "search-stream")
     query = search_answers.start_search_answers(
         _table_stream(spark, tables_dir, "search_requests"),
         read_table(spark, tables_dir, "land_rows"),

@@ -5,7 +5,7 @@ package runs Python on executors: ``mapInPandas`` opens each archive from its
 bytes, checks every member (an archive counts only when its directory and all
 members read without error) and hands the wanted members on as text.  CSV
 parsing of that text then happens in JVM expressions, as for downloaded files.
-Parallelism comes from the number of archives; a single archive is one task.
+Archives are dealt over tasks by path first; a single archive is one task.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from estate_analytics.functions.paths import archive_season, city_name
 from estate_analytics.operators.prepare import drop_label_rows
 from estate_analytics.schema import SALE_MEMBER_GLOB, STORE_COLUMNS
 from estate_analytics.sources.csv_files import parse_csv_text
-from estate_analytics.workspace import broadcast_if_small
+from estate_analytics.workspace import broadcast_if_small, spread_by_path
 
 # Members of season archives that hold city sale records; group 1 is the city code.
 CITY_MEMBER = r"^([A-Z])_lvr_land_A\.csv$"
@@ -67,23 +67,26 @@ def _inventory(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _complete_members(member_glob: str):
-    """Texts of the members matching ``member_glob`` of every complete archive."""
+    """Texts of the members matching ``member_glob`` of every complete archive, or its error."""
     import fnmatch
 
     def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import io
         import zipfile
 
+        def row(path, member, text, error):
+            return pd.DataFrame({"path": [path], "member": [member], "text": [text], "error": [error]})
+
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
                 names, error = _check_archive(content)
                 if error is not None:
+                    yield row(path, None, None, error)
                     continue
                 wanted = [n for n in names if fnmatch.fnmatchcase(n, member_glob)]
                 with zipfile.ZipFile(io.BytesIO(content)) as archive:
                     for name in wanted:
-                        text = archive.read(name).decode("utf-8-sig", errors="replace")
-                        yield pd.DataFrame({"path": [path], "member": [name], "text": [text]})
+                        yield row(path, name, archive.read(name).decode("utf-8-sig", errors="replace"), None)
 
     return expand
 
@@ -108,7 +111,8 @@ def archive_inventory(archives: DataFrame) -> DataFrame:
     """
     stamp = archives.schema["modification_time"].dataType.simpleString()
     schema = f"path string, modification_time {stamp}, member string, error string"
-    return archives.select("path", "modification_time", "content").mapInPandas(_inventory, schema)
+    landed = spread_by_path(archives.select("path", "modification_time", "content"))
+    return landed.mapInPandas(_inventory, schema)
 
 
 def unreadable_archives(inventory: DataFrame) -> DataFrame:
@@ -121,27 +125,38 @@ def extract_members(archives: DataFrame, wanted: DataFrame) -> DataFrame:
 
     ``wanted`` names the winning archives, at most one per (season, city), so
     it stays small however many archives land; it is joined to the archives by
-    path as a broadcast (after a count proves the bound), so archive bytes are
-    never shuffled.
+    path as a broadcast (after a count proves the bound), so only the winning
+    archives move, once, to be opened in parallel.
     """
     chosen = broadcast_if_small(wanted, MAX_BROADCAST_MEMBERS)
     joined = archives.select("path", "content").join(chosen, "path")
-    return joined.select("path", "content", F.col("members").alias("wanted")).mapInPandas(
-        _extract, MEMBER_SCHEMA
-    )
+    spread = spread_by_path(joined.select("path", "content", F.col("members").alias("wanted")))
+    return spread.mapInPandas(_extract, MEMBER_SCHEMA)
+
+
+def member_texts(archives: DataFrame, member_glob: str = SALE_MEMBER_GLOB) -> DataFrame:
+    """Texts of the matching members of every complete archive.
+
+    ``path``, ``member``, ``text`` and ``error``; an archive that cannot be read
+    gives one row with its error and no member.
+    """
+    landed = spread_by_path(archives.select("path", "content"))
+    return landed.mapInPandas(_complete_members(member_glob), f"{MEMBER_SCHEMA}, error string")
 
 
 def archive_members(archives: DataFrame, member_glob: str = SALE_MEMBER_GLOB) -> DataFrame:
-    """Records of the matching members of every complete archive.
+    """Records of the matching members of every complete archive, as :func:`member_records`."""
+    return member_records(member_texts(archives, member_glob))
+
+
+def member_records(texts: DataFrame) -> DataFrame:
+    """Records of member texts (from :func:`member_texts`).
 
     One row per record after the header: ``path``, ``season`` (from the archive
     name), ``member``, ``record_no`` (header is 1) and ``fields``, a map from
     header name to value.  An archive landed twice gives rows under each path.
-    One pass with no join: each task checks its archives and emits the member
-    texts of the complete ones.
     """
-    texts = archives.select("path", "content").mapInPandas(_complete_members(member_glob), MEMBER_SCHEMA)
-    staged = texts.select("path", "member", csv_records("text").alias("_records"))
+    staged = texts.filter(F.col("error").isNull()).select("path", "member", csv_records("text").alias("_records"))
     staged = staged.select(
         "path", "member", "_records", csv_header(F.element_at("_records", 1)).alias("_header")
     )
@@ -163,19 +178,21 @@ def archive_members(archives: DataFrame, member_glob: str = SALE_MEMBER_GLOB) ->
     )
 
 
-def latest_members(inventory: DataFrame) -> DataFrame:
-    """Per (season, city_code) the winning member: newest archive, ties to the greatest path."""
-    members = inventory.filter(
-        F.col("error").isNull() & F.col("member").rlike(CITY_MEMBER)
-    ).select(
+def city_members(inventory: DataFrame) -> DataFrame:
+    """The city sale members of all complete archives with their season and city code."""
+    return inventory.filter(F.col("error").isNull() & F.col("member").rlike(CITY_MEMBER)).select(
         "path",
         "modification_time",
         "member",
         archive_season("path").alias("season"),
         F.regexp_extract("member", CITY_MEMBER, 1).alias("city_code"),
     )
+
+
+def latest_members(inventory: DataFrame) -> DataFrame:
+    """Per (season, city_code) the winning member: newest archive, ties to the greatest path."""
     order = F.struct("modification_time", "path")
-    return members.groupBy("season", "city_code").agg(
+    return city_members(inventory).groupBy("season", "city_code").agg(
         F.max_by("path", order).alias("path"),
         F.max_by("member", order).alias("member"),
         F.max_by("modification_time", order).alias("modification_time"),

@@ -9,7 +9,7 @@ from estate_analytics.functions.csv_text import cell_value, csv_header, csv_reco
 from estate_analytics.functions.paths import city_code_of, city_name, path_segment
 from estate_analytics.operators.prepare import drop_label_rows
 from estate_analytics.schema import EXPECTED_HEADER, HEADER_COLUMNS, STORE_COLUMNS
-from estate_analytics.workspace import broadcast_if_small
+from estate_analytics.workspace import broadcast_if_small, spread_by_path
 
 # Latest files of up to this many (season, city) pairs are broadcast to the scan.
 MAX_BROADCAST_FILES = 100_000
@@ -56,7 +56,7 @@ def parse_csv_text(
 
 def csv_file_records(files: DataFrame) -> DataFrame:
     """Every record of every file (label rows included) as text columns."""
-    return parse_csv_text(files, "content", ("path",))
+    return parse_csv_text(spread_by_path(files.select("path", "content")), "content", ("path",))
 
 
 def header_check(files: DataFrame, expected: list[str] = EXPECTED_HEADER) -> DataFrame:
@@ -74,7 +74,7 @@ def header_check(files: DataFrame, expected: list[str] = EXPECTED_HEADER) -> Dat
 
 
 def latest_files(files: DataFrame) -> DataFrame:
-    """Per (season, city_code) the path of the newest file, ties to the greatest path.
+    """Per (season, city_code) the newest file and its time, ties to the greatest path.
 
     Reads only the path and modification time, never the content.
     """
@@ -84,8 +84,9 @@ def latest_files(files: DataFrame) -> DataFrame:
         path_segment("path", 3).alias("season"),
         city_code_of("path", upper=False).alias("city_code"),
     )
+    order = F.struct("modification_time", "path")
     return keyed.groupBy("season", "city_code").agg(
-        F.max_by("path", F.struct("modification_time", "path")).alias("path")
+        F.max_by("path", order).alias("path"), F.max("modification_time").alias("modification_time")
     )
 
 
@@ -95,12 +96,12 @@ def ingest_csv_files(files: DataFrame, winners: DataFrame | None = None) -> Data
     Label rows and records without a district are dropped.  The winners (from
     :func:`latest_files` unless given) are chosen from file metadata and joined
     back by path, broadcast after a count proves them small (one per season and
-    city), so file contents are never shuffled.  Pass the same winners to
+    city), so only the winning contents move, once, to be parsed in parallel.  Pass the same winners to
     ``store.write_store(..., releases=winners)``.
     """
     winners = latest_files(files) if winners is None else winners
     chosen = files.join(broadcast_if_small(winners.select("path"), MAX_BROADCAST_FILES), "path", "left_semi")
-    rows = parse_csv_text(chosen, "content", ("path",))
+    rows = parse_csv_text(spread_by_path(chosen.select("path", "content")), "content", ("path",))
     rows = drop_label_rows(rows).withColumns(
         {
             "season": path_segment("path", 3),

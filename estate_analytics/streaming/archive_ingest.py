@@ -14,18 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from estate_analytics.schema import store_schema
+from estate_analytics.schema import STORE_COLUMNS, store_schema
 from estate_analytics.sources import archives, store
-from estate_analytics.streaming.progress import read_log, write_batch_log
-
-RELEASE_SCHEMA = "season string, city_code string, path string, member string, modification_time timestamp_ntz"
+from estate_analytics.streaming.progress import write_batch_log
+from estate_analytics.workspace import materialize
 
 
 def layout(root: str) -> dict[str, str]:
-    """Folders below ``root``: the store, its release log, unreadable archives, progress."""
+    """Folders below ``root``: the store, unreadable archives, progress."""
     return {
         "store": f"{root}/store",
-        "releases": f"{root}/releases",
         "unreadable": f"{root}/unreadable",
         "checkpoint": f"{root}/checkpoint",
     }
@@ -33,33 +31,13 @@ def layout(root: str) -> dict[str, str]:
 
 def _process(paths: dict[str, str]):
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        inventory = archives.archive_inventory(batch).persist()
-        try:
-            write_batch_log(archives.unreadable_archives(inventory), paths["unreadable"], batch_id)
-            candidates = archives.latest_members(inventory).withColumn(
-                "modification_time", F.col("modification_time").cast("timestamp_ntz")
-            )
-            previous = read_log(spark, paths["releases"], RELEASE_SCHEMA, before=batch_id)
-            order = F.struct("modification_time", "path")
-            current = previous.groupBy("season", "city_code").agg(
-                F.max_by(order, order).alias("_current")
-            ).withColumnsRenamed({"season": "_season", "city_code": "_city_code"})
-            same_partition = candidates["season"].eqNullSafe(current["_season"]) & candidates[
-                "city_code"
-            ].eqNullSafe(current["_city_code"])
-            newer = (
-                candidates.join(current, same_partition, "left")
-                .filter(F.col("_current").isNull() | (F.struct("modification_time", "path") > F.col("_current")))
-                .drop("_current", "_season", "_city_code")
-                .persist()
-            )
-            if not newer.isEmpty():
-                store.write_store(archives.store_rows_of_members(batch, newer), paths["store"])
-            write_batch_log(newer, paths["releases"], batch_id)
-            newer.unpersist()
-        finally:
-            inventory.unpersist()
+        inventory = materialize(archives.archive_inventory(batch), "stream-inventory")
+        write_batch_log(archives.unreadable_archives(inventory), paths["unreadable"], batch_id)
+        newer = store.newer_releases(archives.latest_members(inventory), paths["store"])
+        newer = materialize(newer, "stream-releases")
+        if not newer.isEmpty():
+            rows = archives.store_rows_of_members(batch, newer)
+            store.write_store(rows, paths["store"], releases=newer)
 
     return process
 
@@ -80,20 +58,12 @@ def start_archive_ingest(landed: DataFrame, root: str, available_now: bool = Fal
 def read_ingested(spark: SparkSession, root: str) -> DataFrame:
     """The store written by the stream, in store column order.
 
-    Only rows of each partition's current release (the newest in the release
-    log) are kept, so a newer release without data rows empties its partition.
     Before any readable archive has landed the store is an empty table.
     """
-    from estate_analytics.schema import STORE_COLUMNS
-
-    paths = layout(root)
-    log = read_log(spark, paths["releases"], RELEASE_SCHEMA)
-    if log.isEmpty():
+    folder = layout(root)["store"]
+    if store.current_releases(spark, folder) is None:
         return spark.createDataFrame([], store_schema()).select(*STORE_COLUMNS)
-    order = F.struct("modification_time", "path")
-    current = log.groupBy("season", "city_code").agg(F.max_by("path", order).alias("path"))
-    rows = spark.read.schema(store_schema()).parquet(paths["store"])
-    return store.keep_releases(rows, current).select(*STORE_COLUMNS)
+    return store.read_store(spark, folder, store_schema()).select(*STORE_COLUMNS)
 
 
 def landed_archive_stream(

@@ -51,6 +51,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return df
 
 
+def spread_by_path(files: DataFrame) -> DataFrame:
+    """Deal whole files over ``spark.sql.shuffle.partitions`` tasks by their ``path``.
+
+    One Parquet row group is one task however many files it holds.  Opening or
+    parsing a file costs far more than moving its bytes once.
+    """
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files.repartition(tasks, "path")
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to a fresh Parquet table in the shared folder and read it back.
 

@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 from pyspark.sql import DataFrame, Row
 
-TABLES = ("land_rows", "season_archives", "csv_files", "search_requests")
+TABLES = ("land_rows", "season_archives", "csv_files", "search_requests", "land_files")
 
 
 def normalize(value):

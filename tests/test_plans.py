@@ -45,7 +45,7 @@ def test_timeline_uses_two_exchanges(spark):
     assert plan.count("Exchange hashpartitioning") == 2
 
 
-def test_ingests_never_shuffle_file_contents(spark):
+def test_ingests_move_only_winning_contents_to_parse_them(spark):
     from estate_analytics.sources import archives, csv_files
     from estate_analytics.sources.tables import read_table
 
@@ -55,8 +55,22 @@ def test_ingests_never_shuffle_file_contents(spark):
         plan = plan_text(job)
         assert "BroadcastHashJoin" in plan
         assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+        # The join picks the winners below the exchange that deals them over tasks.
+        assert plan.index("REPARTITION_BY_NUM") < plan.index("BroadcastHashJoin")
     members = plan_text(archives.archive_members(landed))
-    assert "Join" not in members and "Exchange" not in members
+    assert "Join" not in members and members.count("REPARTITION_BY_NUM") == 1
+
+
+def test_files_of_one_row_group_are_parsed_by_several_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from estate_analytics.sources import csv_files
+    from estate_analytics.sources.tables import read_table
+
+    downloaded = read_table(spark, tables("sf0.1"), "csv_files")
+    assert downloaded.select(F.spark_partition_id()).distinct().count() == 1
+    records = csv_files.csv_file_records(downloaded)
+    assert records.select(F.spark_partition_id()).distinct().count() > 2
 
 
 def test_season_filter_reaches_the_scan(spark):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from estate_analytics.plans import ingest, reports, rows, search, streams
+from estate_analytics.plans import ingest, reports, rows, sales, search, streams
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 from tests.conftest import tables
 
@@ -33,6 +33,9 @@ CASES = {
     "search_request_stream": (streams.search_request_stream, search.SEARCH_REQUEST_BATCH_SQL),
     "season_store": (ingest.season_store, ingest.SEASON_STORE_SQL),
     "season_slice": (ingest.season_slice, ingest.SEASON_SLICE_SQL),
+    "unanswered_searches": (search.unanswered_searches, search.UNANSWERED_SEARCHES_SQL),
+    "re_reported_sales": (sales.re_reported_sales, sales.RE_REPORTED_SALES_SQL),
+    "district_price_trend": (sales.district_price_trend, sales.DISTRICT_PRICE_TREND_SQL),
     "season_keys": (ingest.season_keys, ingest.SEASON_KEYS_SQL),
 }
 

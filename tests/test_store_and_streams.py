@@ -147,14 +147,23 @@ def test_archive_stream_recovers_from_a_stop_inside_a_batch(spark, scratch, monk
     os.makedirs(landing)
     for position, staging in land_in_batches(spark, landed_rows, scratch, 3, seed=5):
         move_parquet(staging, landing, f"batch-{position}.parquet")
-    state = fail_once(monkeypatch, archive_ingest, "releases")
+    publish, state = store.publish, {"calls": 0}
+
+    def stop_second(*args):
+        """Stops the second batch after its rows are written, before they are published."""
+        state["calls"] += 1
+        if state["calls"] == 2:
+            raise InjectedStop("stopped in the middle of a batch")
+        publish(*args)
+
+    monkeypatch.setattr(store, "publish", stop_second)
     root = os.path.join(scratch, "ingest")
     run_until_done(
         lambda: archive_ingest.start_archive_ingest(
             archive_ingest.landed_archive_stream(spark, landing), root, available_now=True
         )
     )
-    assert state["failed"]
+    assert state["calls"] > 2
     assert collect(archive_ingest.read_ingested(spark, root)) == collect(archives.ingest_archives(landed_rows))
 
 
