@@ -32,9 +32,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cuts long passages that occur more than once out of every text."""
-    texts = repeats.without_repeats(docs, as_text=True).select("doc_id", F.col("kept").alias("text"))
-    joined = docs.drop("text").join(texts, "doc_id")
-    return joined.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return repeats.cut_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from estate_analytics.llm.rows import identified, matching
 from estate_analytics.workspace import broadcast_if_small, materialize
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -70,12 +71,23 @@ def copy_groups(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataF
         F.col("id").alias(key),
         "keep_id",
         "group_size",
-        (F.col("id") == F.col("keep_id")).alias("kept"),
+        F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
         "text_sha256",
     )
 
 
 def without_copies(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``df`` that stay when every group of equal texts keeps one."""
-    dropped = copy_groups(df, key, text).where("not kept").select(key)
-    return df.join(broadcast_if_small(dropped, MAX_DROPPED_ROWS), key, "left_anti")
+    """The rows of ``df`` that stay when every group of equal texts keeps exactly one.
+
+    The row with the largest key stays, NULL being the smallest; of rows that
+    agree in key and text, any one.
+    """
+    groups = copy_groups(identified(df, key, text), "id").where("group_size > 1")
+    groups = materialize(groups.select("id", "kept"), "copy_groups")
+    left = matching(df, groups.where("not kept"), key, text, MAX_DROPPED_ROWS, "left_anti")
+    repeated = groups.where("kept").groupBy("id").count().where("count > 1")
+    if repeated.isEmpty():
+        return left
+    once = matching(left, repeated, key, text, MAX_DROPPED_ROWS, "left_anti")
+    again = matching(left, repeated, key, text, MAX_DROPPED_ROWS)
+    return once.unionByName(again.dropDuplicates([key, text]))

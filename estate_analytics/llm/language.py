@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estate_analytics.llm.arrays import text_blocks
-from estate_analytics.workspace import broadcast_if_small, materialize
+from estate_analytics.llm.rows import identified, matching
+from estate_analytics.workspace import materialize
 
 BUCKETS = 1 << 16
 SWITCH_PENALTY = 12.0
@@ -236,7 +237,11 @@ def label_languages(
 
 
 def in_known_language(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``df`` whose text is in some language, learned from its own column ``lang``."""
-    labels = label_languages(df, learn_languages(df, text), key, text)
-    rejected = materialize(labels.where(F.col("lang_pred") == UNKNOWN).select(key), "rejected")
-    return df.join(broadcast_if_small(rejected, MAX_REJECTED_ROWS), key, "left_anti")
+    """The rows of ``df`` whose text is in some language, learned from its own column ``lang``.
+
+    Rows go by their own text, also where others have the same key or it is NULL.
+    When no row has a language, nothing can be learned and no row stays.
+    """
+    labels = label_languages(identified(df, key, text), learn_languages(df, text), "id")
+    rejected = materialize(labels.where(F.col("lang_pred") == UNKNOWN).select("id"), "rejected")
+    return matching(df, rejected, key, text, MAX_REJECTED_ROWS, "left_anti")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from estate_analytics.llm.arrays import lower_ascii, text_blocks, word_bounds
 from estate_analytics.llm.components import connected_components
+from estate_analytics.llm.rows import identified, matching
 from estate_analytics.workspace import broadcast_if_small, materialize
 
 SHINGLE_WORDS = 4
@@ -206,6 +207,11 @@ def near_groups(
 
 
 def without_near_copies(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``df`` that stay when every group of near copies keeps one."""
-    dropped = near_groups(df, key, text).where(F.col(key) != F.col("component_id")).select(key)
-    return df.join(broadcast_if_small(dropped, MAX_DROPPED_ROWS), key, "left_anti")
+    """The rows of ``df`` that stay when every group of near copies keeps one.
+
+    The row with the smallest key stays.  Rows that agree in key and text stay or
+    go together; different texts under one key are told apart.
+    """
+    groups = near_groups(identified(df, key, text), "id")
+    dropped = materialize(groups.where("id != component_id").select("id"), "near_copies")
+    return matching(df, dropped, key, text, MAX_DROPPED_ROWS, "left_anti")

@@ -22,8 +22,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from estate_analytics.llm.arrays import hash_sums, slices, span_hashes, text_blocks
+from estate_analytics.llm.rows import identified, identity
 from estate_analytics.workspace import broadcast_if_small, materialize
 
 LENGTH = 400
@@ -266,24 +268,38 @@ def _kept_bytes(data: np.ndarray, spans: list[tuple[int, int]], length: int):
 
 
 def without_repeats(
-    df: DataFrame,
-    key: str = "doc_id",
-    text: str = "text",
-    length: int = LENGTH,
-    as_text: bool = False,
+    df: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH
 ) -> DataFrame:
     """``key``, n_bytes, n_removed, n_spans and the remaining bytes (``kept``) of each text.
 
     Each byte goes that a string of ``length`` bytes covers which also starts
     anywhere else in the table, the same text included.  NULL counts as an empty
-    text; texts shorter than ``length`` stay as they are.  Removal may cut a
-    character of several bytes in two; with ``as_text``, kept is a string
-    without such halves.
+    text; texts shorter than ``length`` stay as they are.  Every row counts, also
+    where keys or whole rows are repeated.  Removal may cut a character of
+    several bytes in two.
+    """
+    cut = _cut_rows(df.select(key, text), key, text, length, as_text=False)
+    return cut.select(f"row.{key}", "n_bytes", "n_removed", "n_spans", "kept")
+
+
+def cut_repeats(
+    df: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH
+) -> DataFrame:
+    """``df`` with every text cut as by ``without_repeats``, all rows and columns kept.
+
+    A character that the cut would halve goes as a whole; NULL becomes empty.
     """
-    spans = repeated_spans(df, key, text, length).withColumnRenamed(key, "id")
+    cut = _cut_rows(df, key, text, length, as_text=True)
+    places = [F.col("kept" if x == text else f"row.`{x}`").alias(x) for x in df.columns]
+    return cut.select(places)
+
+
+def _cut_rows(df: DataFrame, key: str, text: str, length: int, as_text: bool) -> DataFrame:
+    """``row``, all columns but the text, beside the counts of removed bytes and what is left."""
+    spans = repeated_spans(identified(df, key, text), "id", "text", length)
     gathered = spans.groupBy("id").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
-    texts = df.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    kind = texts.schema["id"].dataType.simpleString()
+    others = F.struct(*[F.col(f"`{x}`") for x in df.columns if x != text])
+    texts = df.select(identity(key, text).alias("id"), others.alias("row"), F.col(text).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
@@ -300,15 +316,11 @@ def without_repeats(
                 out = [(*x, rest.decode("utf-8", "ignore")) for *x, rest in out]
             kinds = [pa.int64()] * 3 + [pa.string() if as_text else pa.binary()]
             columns = [pa.array(x, k) for x, k in zip(zip(*out, strict=True), kinds, strict=True)]
-            names = [key, "n_bytes", "n_removed", "n_spans", "kept"]
+            names = ["row", "n_bytes", "n_removed", "n_spans", "kept"]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names)
 
-    return (
-        texts.join(gathered, "id", "left")
-        .select("id", "text", "spans")
-        .mapInArrow(
-            run,
-            f"`{key}` {kind}, n_bytes long, n_removed long, n_spans long,"
-            f" kept {'string' if as_text else 'binary'}",
-        )
-    )
+    kinds = StructType([texts.schema["row"]])
+    for name in ("n_bytes", "n_removed", "n_spans"):
+        kinds.add(name, "long")
+    kinds.add("kept", "string" if as_text else "binary")
+    return texts.join(gathered, "id", "left").select("row", "text", "spans").mapInArrow(run, kinds)

@@ -78,8 +78,9 @@ def fingerprint(sketched: Column) -> Column:
 def with_next(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """``df`` with ``next_<column>``: the values of the row with the next larger key.
 
-    After the last key follows the first.  Rows are dealt out in stretches of
-    the key; only the first row of each stretch is looked up by another one.
+    After the last key follows the first.  Rows with equal keys follow each other
+    by the values of ``columns``.  Rows are dealt out in stretches of the key;
+    only the first row of each stretch is looked up by another one.
     """
     spark = df.sparkSession
     parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -101,8 +102,11 @@ def with_next(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
     first_rows = df.select(
         F.col(key).alias("_head"), *[F.col(x).alias(f"_head_{x}") for x in columns]
     )
-    first_rows = materialize(first_rows.join(F.broadcast(following), "_head"), "heads")
-    along = Window.partitionBy("_stretch").orderBy(key)
+    heads_of = [f"_head_{x}" for x in columns]
+    first_rows = first_rows.join(F.broadcast(following), "_head").groupBy("_stretch")
+    first_rows = first_rows.agg(F.min(F.struct(*heads_of)).alias("_least"))
+    first_rows = materialize(first_rows.select("_stretch", "_least.*"), "heads")
+    along = Window.partitionBy("_stretch").orderBy(key, *columns)
     inside = df.withColumn("_stretch", stretch).select(
         "*", F.lead(F.struct(*columns)).over(along).alias("_next")
     )
