@@ -87,7 +87,7 @@ def word_bounds(
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     held = kept("powers", "", dict)
     if len(held.get("up", ())) < n:
-        size = max(n, 1 << 21) + 1
+        size = 1 << max(n.bit_length(), 19)
         for name, base in (("up", BASE), ("down", INVERSE)):
             steps = np.full(size, base, np.uint64)
             steps[0] = 1

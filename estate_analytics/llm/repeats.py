@@ -31,12 +31,12 @@ from estate_analytics.workspace import broadcast_if_small, materialize
 LENGTH = 400
 GRAM = 128
 # Stretches sorted together; more only where one anchor has more.
-TOGETHER = 8_192
+TOGETHER = 4_096
 # An anchor with more different stretches than this is split by whole windows.
 MAX_VARIANTS = 2_000
 MAX_BROADCAST_ROWS = 1_000_000
-# Bytes of a single text looked at together.
-CHUNK = 1 << 23
+# Bytes of text looked at together.
+CHUNK = 1 << 19
 PLACE = np.uint64((1 << 24) - 1)
 
 
@@ -83,7 +83,7 @@ def anchored_stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> li
 def _stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     names = ["id", "first", "last", "anchor", "gram", "content"]
     for batch in batches:
-        for row, _, data, offsets in text_blocks(batch.column(1)):
+        for row, _, data, offsets in text_blocks(batch.column(1), CHUNK):
             for low in range(0, max(len(data) - length + 1, 1), CHUNK):
                 part = data[low : low + CHUNK + length - 1]
                 inside = np.clip(offsets - low, 0, len(part))

@@ -70,6 +70,13 @@ def test_every_row_has_one_next_text(spark, texts):
     assert Counter(r.next_text for r in following) == Counter(x for _, x in rows)
 
 
+def test_long_texts_are_looked_at_in_parts(spark, texts, monkeypatch):
+    monkeypatch.setattr(repeats, "CHUNK", 700)
+    a, b, c, *_ = texts
+    df = _table(spark, [(1, f"{a}|{b}|{c}"), (2, f"#{b}#"), (3, f"{c} {c}")])
+    assert _kept(repeats.cut_repeats(df)) == Counter({(1, f"{a}||"), (2, "##"), (3, " ")})
+
+
 def test_stages_take_empty_tables(spark):
     docs = _table(spark, [])
     for _, stage in corpus_pipeline.STAGES:
