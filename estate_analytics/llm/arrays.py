@@ -6,6 +6,7 @@ bounded by the longest single text, not by the batch.
 
 from __future__ import annotations
 
+import gc
 import sys
 import types
 from collections.abc import Callable, Iterator
@@ -28,6 +29,21 @@ def kept(name: str, made_from: str, make: Callable):
     return held[name][1]
 
 
+def let_go() -> None:
+    """Frees what earlier tasks left in this worker process with ``kept``.
+
+    Workers outlive their tasks, so the tokenizers of one operator would
+    otherwise take memory from all operators after it.
+    """
+    held = vars(sys.modules.get("_estate_llm_kept", types.ModuleType("_estate_llm_kept")))
+    names = [x for x in held if not x.startswith("__")]
+    for name in names:
+        del held[name]
+    if names:
+        # Such objects may refer to each other.
+        gc.collect()
+
+
 def slices(batch: pa.RecordBatch, rows: int = 500) -> Iterator[pa.RecordBatch]:
     """The batch in parts of at most ``rows`` rows."""
     return (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))

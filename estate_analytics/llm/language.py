@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estate_analytics.llm.arrays import text_blocks
+from estate_analytics.llm.arrays import let_go, text_blocks
 from estate_analytics.llm.rows import identified, matching
 from estate_analytics.workspace import materialize
 
@@ -79,6 +79,7 @@ def letter_words(data: np.ndarray, offsets: np.ndarray) -> Letters:
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of letter triples and of word scripts (numbered after them) by language."""
+    let_go()
     counts: dict[str, np.ndarray] = {}
     size = BUCKETS + len(SCRIPT_STARTS)
     for batch in batches:
@@ -188,6 +189,7 @@ def label_languages(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        let_go()
         names = np.array([*model.names, UNKNOWN], object)
         for batch in batches:
             texts = batch.column(1)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estate_analytics.llm.arrays import lower_ascii, text_blocks, word_bounds
+from estate_analytics.llm.arrays import let_go, lower_ascii, text_blocks, word_bounds
 from estate_analytics.llm.components import connected_components
 from estate_analytics.llm.rows import identified, matching
 from estate_analytics.workspace import broadcast_if_small, materialize
@@ -56,6 +56,7 @@ def fingerprints(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
 
+        let_go()
         digest = xxhash.xxh64_intdigest
         for batch in batches:
             for row, end, data, offsets in text_blocks(batch.column(1), 1 << 20):

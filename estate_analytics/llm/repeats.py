@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from estate_analytics.llm.arrays import hash_sums, slices, span_hashes, text_blocks
+from estate_analytics.llm.arrays import hash_sums, let_go, slices, span_hashes, text_blocks
 from estate_analytics.llm.rows import identified, identity
 from estate_analytics.workspace import broadcast_if_small, materialize
 
@@ -81,6 +81,7 @@ def anchored_stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> li
 
 
 def _stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    let_go()
     names = ["id", "first", "last", "anchor", "gram", "content"]
     for batch in batches:
         for row, _, data, offsets in text_blocks(batch.column(1), CHUNK):
