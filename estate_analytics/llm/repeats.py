@@ -177,7 +177,7 @@ def _sorted_out(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.R
         return pa.RecordBatch.from_arrays([*keys, *spans], ["gram", "content", "begin", "until"])
 
     held: list[pa.RecordBatch] = []
-    for batch in batches:
+    for batch in (part for whole in batches for part in slices(whole, 1_000)):
         held.append(batch)
         if sum(x.num_rows for x in held) < TOGETHER:
             continue
