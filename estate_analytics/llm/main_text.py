@@ -67,6 +67,17 @@ LABELLED_BLOCKS = (
     (6, 0.0, 0, 0.0, 4, 0.3, 0, 1, 1, 1),
     (30, 0.0, 8, 0.0, 12, 0.5, 0, 1, 0, 1),
     (20, 0.0, 3, 1.0, 9, 1.0, 0, 1, 0, 1),
+    (65, 0.0, 50, 0.0, 1, 1.0, 0, 1, 0, 1),
+    (28, 0.0, 70, 0.0, 2, 1.0, 0, 1, 0, 1),
+    (7, 0.0, 35, 0.0, 1, 1.0, 0, 1, 0, 1),
+    (2, 0.0, 40, 0.0, 3, 1.0, 0, 1, 0, 1),
+    (3, 0.0, 0, 0.0, 1, 1.0, 0, 1, 1, 1),
+    (5, 1.0, 30, 0.0, 2, 1.0, 0, 1, 0, 1),
+    (9, 0.0, 1, 1.0, 4, 0.0, 0, 1, 1, 1),
+    (4, 0.0, 2, 1.0, 3, 0.0, 0, 1, 1, 1),
+    (3, 0.0, 1, 1.0, 1, 1.0, 0, 1, 0, 1),
+    (50, 0.0, 1, 1.0, 2, 1.0, 0, 1, 0, 1),
+    (2, 1.0, 2, 1.0, 2, 1.0, 0, 1, 0, 1),
     (45, 0.0, 7, 0.0, 60, 0.0, 0, 0, 0, 1),
     (80, 0.0, 60, 0.0, 5, 0.4, 0, 0, 0, 1),
     (90, 0.1, 45, 0.0, 30, 0.0, 0, 0, 0, 1),
@@ -75,12 +86,21 @@ LABELLED_BLOCKS = (
     (5, 0.0, 3, 1.0, 60, 0.0, 0, 0, 1, 1),
     (7, 0.0, 40, 0.0, 55, 0.0, 0, 0, 1, 1),
     (4, 0.0, 50, 0.0, 45, 0.0, 0, 0, 0, 1),
+    (55, 0.0, 60, 0.0, 1, 1.0, 0, 0, 0, 1),
+    (24, 0.0, 45, 0.0, 3, 1.0, 0, 0, 0, 1),
+    (35, 0.0, 1, 1.0, 2, 1.0, 0, 0, 0, 1),
+    (60, 0.0, 2, 1.0, 5, 0.0, 0, 0, 0, 1),
     (3, 1.0, 2, 1.0, 4, 1.0, 0, 0, 0, 0),
     (20, 0.9, 6, 1.0, 5, 0.8, 0, 0, 0, 0),
     (30, 0.7, 25, 0.8, 3, 1.0, 0, 0, 0, 0),
     (4, 0.0, 3, 1.0, 2, 1.0, 0, 0, 0, 0),
     (2, 0.0, 2, 0.0, 3, 1.0, 0, 0, 0, 0),
     (3, 0.0, 0, 0.0, 2, 1.0, 0, 0, 0, 0),
+    (1, 1.0, 1, 1.0, 1, 1.0, 0, 0, 0, 0),
+    (2, 1.0, 40, 0.0, 1, 1.0, 0, 0, 0, 0),
+    (6, 1.0, 1, 1.0, 50, 0.0, 0, 0, 0, 0),
+    (8, 1.0, 60, 0.0, 45, 0.0, 0, 0, 0, 0),
+    (3, 0.0, 1, 1.0, 1, 1.0, 0, 0, 0, 0),
 )
 
 
