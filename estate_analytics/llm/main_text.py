@@ -20,7 +20,9 @@ from pyspark.sql import DataFrame
 from estate_analytics.llm.arrays import slices
 
 # Elements whose whole content is no text of the page.
-SILENT = "script style noscript template svg math iframe object head title textarea select".split()
+SILENT = "script style noscript template svg math iframe object title textarea select".split()
+# Those of them that hold plain text, so only their own closing tag ends them.
+PLAIN = set("script style noscript iframe title textarea".split())
 # Elements that end one block and begin another.
 BLOCKS = set(
     "address article aside blockquote body br center dd details dialog div dl dt fieldset"
@@ -42,6 +44,16 @@ TOKEN = re.compile(
     r"|<(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
     re.S,
 )
+# The tags of each silent element, to find where it ends.
+SILENT_TAGS = {
+    name: re.compile(
+        rf"<!--.*?-->|<(?P<close>/?){name}(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>"
+        if name not in PLAIN
+        else rf"<(?P<close>/){name}(?=[\s/>])[^>]*>",
+        re.I | re.S,
+    )
+    for name in SILENT
+}
 NAMED = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
 # Labelled blocks: words, share of words in links, words and link share of the block
@@ -115,6 +127,23 @@ class Block(NamedTuple):
     heading: bool
 
 
+def silent_end(page: str, name: str, at: int) -> int:
+    """Where the silent element ends whose opening tag ends at ``at``.
+
+    Without a closing tag, plain text goes on to the end of the page, and of
+    other elements only the opening tag is left out.
+    """
+    depth = 1
+    for tag in SILENT_TAGS[name].finditer(page, at):
+        if tag["close"]:
+            depth -= 1
+        elif tag["close"] is not None and not tag[0].endswith("/>"):
+            depth += 1
+        if not depth:
+            return tag.end()
+    return len(page) if name in PLAIN else at
+
+
 def text_blocks_of(page: str) -> list[Block]:
     """The page's blocks in order; unclosed and stray tags do no harm."""
     blocks: list[Block] = []
@@ -122,7 +151,7 @@ def text_blocks_of(page: str) -> list[Block]:
     linked_texts: list[str] = []
     # Open elements: name and whether it is beside the article.
     open_elements: list[tuple[str, bool]] = []
-    links, silent, at = 0, "", 0
+    links, at = 0, 0
 
     def close_block() -> None:
         text = " ".join(html.unescape("".join(texts)).split())
@@ -146,15 +175,10 @@ def text_blocks_of(page: str) -> list[Block]:
         if links:
             linked_texts.append(text)
 
-    for token in TOKEN.finditer(page):
-        if not silent:
-            take(page[at : token.start()])
+    while token := TOKEN.search(page, at):
+        take(page[at : token.start()])
         at = token.end()
         name = (token["name"] or "").lower()
-        if silent:
-            if token["close"] and name == silent:
-                silent = ""
-            continue
         if not name:
             if token[0].startswith("<![CDATA["):
                 take(html.escape(token[0][9:-3]))
@@ -171,7 +195,8 @@ def text_blocks_of(page: str) -> list[Block]:
             if depth is not None:
                 del open_elements[depth:]
         elif name in SILENT:
-            silent = name
+            if name not in ("svg", "math") or not token["rest"].endswith("/"):
+                at = silent_end(page, name, at)
         elif name == "a":
             links = 1
         elif name in BLOCKS - EMPTY or name in BESIDE:
@@ -187,8 +212,7 @@ def text_blocks_of(page: str) -> list[Block]:
             if name == "header" and any(x in ARTICLE for x, _ in open_elements):
                 beside = False
             open_elements.append((name, beside))
-    if not silent:
-        take(page[at:])
+    take(page[at:])
     close_block()
     return blocks
 
