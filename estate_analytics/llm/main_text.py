@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -33,11 +34,22 @@ EMPTY = set("area base br col embed hr img input link meta param source track wb
 # Elements around a block that speak against it, and for it.
 BESIDE = set("nav footer aside form header menu button dialog".split())
 ARTICLE = set("article main".split())
-# Words in the class, id or role of an element that holds something else than the article.
-BESIDE_NAMES = re.compile(
-    r"(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr"
-    r"|header|menu|nav\w*|newsletter|notice|popup|promo\w*|related|replies|share|sharing|sidebar"
-    r"|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])"
+# What the class, id or role of such an element calls it, and what may stand beside that in the
+# same name: "site-footer" is a footer, but "has-sidebar" and "with-nav" are no such element.
+KINDS = (
+    r"(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|header"
+    r"|menu|nav[a-z]*|newsletter|notice|popup|promo[a-z]*|related|replies|share|sharing|sidebar"
+    r"|social|sponsor[a-z]*|subscribe|toolbar|widget)"
+)
+PLACES = (
+    r"(?:article|articles|area|bar|block|bottom|box|button|buttons|column|container|desktop|entry"
+    r"|fixed|form|global|google|group|icons|inner|item|items|js|left|links?|list|lower|main|media"
+    r"|mobile|module|page|panel|post|posts|primary|right|secondary|section|side|signup|site|slot"
+    r"|sticky|stories|story|sub|text|the|thread|top|unit|upper|user|wrap|wrapper|\d+)"
+)
+BESIDE_NAME = re.compile(
+    rf"(?!(?:article|entry|post|story)[-_]+header)(?:{PLACES}[-_]+)*{KINDS}\d*"
+    rf"(?:[-_]+(?:{PLACES}|{KINDS}))*"
 )
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>"
@@ -127,6 +139,37 @@ class Block(NamedTuple):
     heading: bool
 
 
+class Element:
+    """An open element; ``beside`` if it holds something else than the article."""
+
+    def __init__(self, name: str, beside: bool) -> None:
+        self.name = name
+        self.beside = beside
+
+
+def open_frames(
+    blocks: list[Block], around: list[list[Element]], articles: list[list[Element]]
+) -> None:
+    """Finds the elements that frame the article, and marks them as not beside it.
+
+    ``around`` has the open elements of each block, ``articles`` those beside the
+    article that are open around each article or main element.  The one with the
+    fewest of them is the article; others may be comments or related stories.
+    Without any, a form with over half of the page's words is its frame.
+    """
+    fixed = BESIDE - {"form"}
+    framed = [x for x in articles if not any(element.name in fixed for element in x)]
+    frames = min(framed, key=len, default=[])
+    if not framed:
+        held: Counter = Counter()
+        for block, elements in zip(blocks, around, strict=True):
+            held.update({x: block.words for x in elements if x.name == "form"})
+        total = sum(block.words for block in blocks)
+        frames = [x for x, words in held.items() if 2 * words > total]
+    for element in frames:
+        element.beside = False
+
+
 def silent_end(page: str, name: str, at: int) -> int:
     """Where the silent element ends whose opening tag ends at ``at``.
 
@@ -149,20 +192,22 @@ def text_blocks_of(page: str) -> list[Block]:
     blocks: list[Block] = []
     texts: list[str] = []
     linked_texts: list[str] = []
-    # Open elements: name and whether it is beside the article.
-    open_elements: list[tuple[str, bool]] = []
+    open_elements: list[Element] = []
+    around: list[list[Element]] = []
+    articles: list[list[Element]] = []
     links, at = 0, 0
 
     def close_block() -> None:
         text = " ".join(html.unescape("".join(texts)).split())
         if text:
-            names = [name for name, _ in open_elements]
+            names = [x.name for x in open_elements]
+            around.append(open_elements.copy())
             blocks.append(
                 Block(
                     text,
                     len(html.unescape(" ".join(linked_texts)).split()),
                     len(text.split()),
-                    any(beside for _, beside in open_elements),
+                    False,
                     any(name in ARTICLE for name in names),
                     any(re.fullmatch("h[1-6]", name) for name in names),
                 )
@@ -189,7 +234,7 @@ def text_blocks_of(page: str) -> list[Block]:
             if name == "a":
                 links = 0
             depth = next(
-                (i for i in range(len(open_elements) - 1, -1, -1) if open_elements[i][0] == name),
+                (i for i in range(len(open_elements) - 1, -1, -1) if open_elements[i].name == name),
                 None,
             )
             if depth is not None:
@@ -202,19 +247,26 @@ def text_blocks_of(page: str) -> list[Block]:
         elif name in BLOCKS - EMPTY or name in BESIDE:
             if name == "p" or name == "li":
                 # A new one ends the one before it.
-                while open_elements and open_elements[-1][0] == name:
+                while open_elements and open_elements[-1].name == name:
                     open_elements.pop()
-            named = " ".join(NAMED.findall(token["rest"])).lower()
-            beside = name in BESIDE or bool(
-                name not in ("html", "body", "article", "main") and BESIDE_NAMES.search(named)
+            if name in ARTICLE:
+                articles.append([x for x in open_elements if x.beside])
+            named = re.sub("[\"']", " ", " ".join(NAMED.findall(token["rest"]))).lower().split()
+            beside = name in BESIDE or (
+                name not in ("html", "body", "article", "main")
+                and any(map(BESIDE_NAME.fullmatch, named))
             )
             # A header inside the article holds its heading.
-            if name == "header" and any(x in ARTICLE for x, _ in open_elements):
+            if name == "header" and any(x.name in ARTICLE for x in open_elements):
                 beside = False
-            open_elements.append((name, beside))
+            open_elements.append(Element(name, beside))
     take(page[at:])
     close_block()
-    return blocks
+    open_frames(blocks, around, articles)
+    return [
+        block._replace(beside=any(x.beside for x in elements))
+        for block, elements in zip(blocks, around, strict=True)
+    ]
 
 
 def features(blocks: list[Block]) -> np.ndarray:
