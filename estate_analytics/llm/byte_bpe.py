@@ -90,6 +90,7 @@ class ByteBpe:
             if found != [at]
         }
         self.cut = regex.compile(SPLIT_PATTERN).findall
+        self.mixed = regex.compile(r" \s").search
         self.memory = WordMemory(self._encode_words)
 
     def _encode_cuts(self, cuts: list[str]) -> list[list[int]]:
@@ -119,14 +120,17 @@ class ByteBpe:
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text; NULL has none.
 
-        A single space before a word always starts a new cut, so the text between
-        two such spaces is looked up as a whole.  Texts with other runs of spaces
-        are cut by the pattern from end to end.
+        A space before anything but white space always starts a new cut, so the
+        text between two such spaces is looked up as a whole.  Texts with a space
+        at either end or before other white space are cut by the pattern from end
+        to end.
         """
         parts = [(x or "").split(" ") for x in texts]
-        usual = [[] if "" in x else x[1:] for x in parts]
-        for text, words, data in zip(texts, parts, self.memory.values(usual), strict=True):
-            yield self._ids(text or "") if "" in words else self._ids(words[0]) + data
+        whole = ["" in x or self.mixed(y or "") for x, y in zip(parts, texts, strict=True)]
+        usual = [[] if odd else x[1:] for x, odd in zip(parts, whole, strict=True)]
+        found = self.memory.values(usual)
+        for text, words, odd, data in zip(texts, parts, whole, found, strict=True):
+            yield self._ids(text or "") if odd else self._ids(words[0]) + data
 
     def decode(self, ids: bytes | None) -> bytes:
         """The bytes that the ids stand for."""
