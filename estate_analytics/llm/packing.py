@@ -98,28 +98,28 @@ def pack(df: DataFrame, capacity: int, length: str = "length") -> DataFrame:
     """
     df = df.drop("sequence_id", "offset")
     total = df.agg(F.sum(length)).first()[0] or 0
-    waiting = df.withColumn("_round", F.lit(0))
-    done = None
-    turn = 0
+    waiting, done = df, None
+    # Each round numbers its shards on from those before, so no two sequences share an id.
+    first = 0
     columns = [*df.columns, "sequence_id", "offset"]
     while True:
         shards = max(1, total // (capacity * SHARD_SEQUENCES))
         last = shards == 1
-        packed = materialize(_packed_once(waiting, shards, capacity, length, turn, last), "packed")
+        packed = materialize(_packed_once(waiting, shards, capacity, length, first, last), "packed")
         closed = packed.where("_closed").select(columns)
         done = closed if done is None else done.unionByName(closed)
         if last:
             return done
-        waiting = packed.where("not _closed").select(*df.columns, F.lit(turn + 1).alias("_round"))
+        waiting = packed.where("not _closed").select(df.columns)
         total = min(total // 2, waiting.agg(F.sum(length)).first()[0] or 0)
-        turn += 1
+        first += shards
 
 
 def _packed_once(
-    df: DataFrame, shards: int, capacity: int, length: str, turn: int, last: bool
+    df: DataFrame, shards: int, capacity: int, length: str, first: int, last: bool
 ) -> DataFrame:
     """Each shard's rows with their places; ``_closed`` is false for bins to be packed again."""
-    names = [x for x in df.columns if x != "_round"]
+    names = df.columns
 
     def run(table: pa.Table) -> pa.Table:
         sizes = table.column(length).to_numpy()
@@ -130,7 +130,7 @@ def _packed_once(
             full = last or capacity - int(sizes[members].sum()) <= capacity // 256
             for member in members:
                 order.append(member)
-                sequence.append((turn * shards + shard) << 32 | number)
+                sequence.append((first + shard) << 32 | number)
                 offset.append(at)
                 closed.append(full)
                 at += int(sizes[member])
@@ -140,13 +140,12 @@ def _packed_once(
         return out.append_column("_closed", pa.array(closed, pa.bool_()))
 
     kinds = (
-        df.select(names)
-        .withColumn("sequence_id", F.lit(0).cast("long"))
+        df.withColumn("sequence_id", F.lit(0).cast("long"))
         .withColumn("offset", F.lit(0).cast("long"))
         .withColumn("_closed", F.lit(True))
         .schema
     )
-    spread = F.xxhash64(F.lit(turn), *[F.col(f"`{x}`") for x in names])
+    spread = F.xxhash64(F.lit(first), *[F.col(f"`{x}`") for x in names])
     keyed = df.withColumn("_shard", F.pmod(spread, F.lit(shards)))
     return keyed.groupBy("_shard").applyInArrow(run, kinds)
 
