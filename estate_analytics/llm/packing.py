@@ -5,7 +5,8 @@ bound search enumerates fillings of the space beside it, larger pieces first,
 skips fillings that another one dominates, and prunes every branch that cannot
 leave less waste than the best filling so far, which starts as the best-fit one.
 Pieces are packed in shards of a bounded number of sequences; what the shards
-leave half empty is packed again in fewer shards, until one shard is left.
+leave half empty is packed again in as many shards as it needs, until one shard
+is left or packing again no longer helps.
 """
 
 from __future__ import annotations
@@ -97,26 +98,27 @@ def pack(df: DataFrame, capacity: int, length: str = "length") -> DataFrame:
     empty table gives an empty one.  ``df`` is read once for each round.
     """
     df = df.drop("sequence_id", "offset")
-    total = df.agg(F.sum(length)).first()[0] or 0
     waiting, done = df, None
     # Each round numbers its shards on from those before, so no two sequences share an id.
     first = 0
     columns = [*df.columns, "sequence_id", "offset"]
+    left = df.agg(F.sum(length)).first()[0] or 0
     while True:
-        shards = max(1, total // (capacity * SHARD_SEQUENCES))
-        last = shards == 1
-        packed = materialize(_packed_once(waiting, shards, capacity, length, first, last), "packed")
-        closed = packed.where("_closed").select(columns)
+        shards = max(1, left // (capacity * SHARD_SEQUENCES))
+        packed = materialize(_packed_once(waiting, shards, capacity, length, first), "packed")
+        waiting = packed.where("not _closed").select(df.columns)
+        before, left = left, waiting.agg(F.sum(length)).first()[0] or 0
+        # Rows that hardly any bin could close with would fare no better in other shards.
+        last = shards == 1 or not 0 < left <= before * 3 // 4
+        closed = (packed if last else packed.where("_closed")).select(columns)
         done = closed if done is None else done.unionByName(closed)
         if last:
             return done
-        waiting = packed.where("not _closed").select(df.columns)
-        total = min(total // 2, waiting.agg(F.sum(length)).first()[0] or 0)
         first += shards
 
 
 def _packed_once(
-    df: DataFrame, shards: int, capacity: int, length: str, first: int, last: bool
+    df: DataFrame, shards: int, capacity: int, length: str, first: int
 ) -> DataFrame:
     """Each shard's rows with their places; ``_closed`` is false for bins to be packed again."""
     names = df.columns
@@ -127,7 +129,7 @@ def _packed_once(
         order, sequence, offset, closed = [], [], [], []
         for number, members in enumerate(pack_sizes(sizes.tolist(), capacity)):
             at = 0
-            full = last or capacity - int(sizes[members].sum()) <= capacity // 256
+            full = capacity - int(sizes[members].sum()) <= capacity // 256
             for member in members:
                 order.append(member)
                 sequence.append((first + shard) << 32 | number)
