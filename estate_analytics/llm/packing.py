@@ -4,6 +4,9 @@ Bins are completed one at a time around the largest piece left: a branch and
 bound search enumerates fillings of the space beside it, larger pieces first,
 skips fillings that another one dominates, and prunes every branch that cannot
 leave less waste than the best filling so far, which starts as the best-fit one.
+If that takes more bins than a lower bound, a complete best-fit packing is
+compared, and earlier bins are filled differently as long as the waste of all bins
+together allows fewer of them.
 Pieces are packed in shards of a bounded number of sequences; what the shards
 leave half empty is packed again in as many shards as it needs, until one shard
 is left or packing again no longer helps.
@@ -11,6 +14,7 @@ is left or packing again no longer helps.
 
 from __future__ import annotations
 
+from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -26,6 +30,10 @@ from estate_analytics.workspace import materialize
 SHARD_SEQUENCES = 256
 # Branches that the search for one bin's filling may open.
 BRANCHES = 2_000
+# Branches that the search for all fillings of one bin may open.
+FILLINGS = 200
+# Bins that the search for a packing with fewer bins may fill or empty again beyond one pass.
+REFILLED = 1_000
 
 
 def completion(
@@ -61,8 +69,127 @@ def completion(
     return best
 
 
+def least_bins(counts: np.ndarray, capacity: int) -> int:
+    """A number of bins that no packing of ``counts[s]`` pieces of each size s can undercut.
+
+    For each limit, pieces over half a bin have bins of their own, and those from
+    the limit up to half a bin fill what is left beside the ones they fit with.
+    """
+    half = capacity // 2
+    limit = np.arange(half + 1)
+    number, total = np.cumsum(counts), np.cumsum(counts * np.arange(capacity + 1))
+    fitting = number[capacity - limit] - number[half]
+    beside = fitting * capacity - (total[capacity - limit] - total[half])
+    small = total[half] - total[np.maximum(limit - 1, 0)]
+    more = np.maximum(0, -((beside - small) // capacity))
+    return int((number[capacity] - number[half] + more).max())
+
+
+def best_fit(counts: np.ndarray, capacity: int) -> list[list[int]]:
+    """Bins of sizes, each piece put where it leaves the least space, larger ones first."""
+    spaces: list[tuple[int, int]] = []
+    bins: list[list[int]] = []
+    for size in np.repeat(np.arange(capacity + 1), counts)[::-1].tolist():
+        at = bisect_left(spaces, (size, 0))
+        if at < len(spaces):
+            space, number = spaces.pop(at)
+        else:
+            space, number = capacity, len(bins)
+            bins.append([])
+        bins[number].append(size)
+        insort(spaces, (space - size, number))
+    return bins
+
+
+def fillings(counts: np.ndarray, capacity: int, allowed: int) -> Iterator[tuple[int, list[int]]]:
+    """Waste and sizes of bins with the largest piece that waste at most ``allowed``, best first."""
+    sizes = np.arange(capacity + 1)
+    largest = int(np.flatnonzero(counts)[-1])
+    counts = counts.copy()
+    counts[largest] -= 1
+    below = np.maximum.accumulate(np.where(counts > 0, sizes, 0)).tolist()
+    supply = np.cumsum(counts * sizes).tolist()
+    left_of = counts.tolist()
+    found: list[tuple[int, list[int]]] = []
+    opened = 0
+
+    def search(left: int, size: int, chosen: list[int]) -> None:
+        nonlocal opened
+        size = below[min(left, size)]
+        if not size and left <= allowed:
+            found.append((left, chosen))
+        while size and left - supply[size] <= allowed:
+            for number in range(min(left_of[size], left // size), 0, -1):
+                if opened >= FILLINGS:
+                    return
+                opened += 1
+                search(left - number * size, size - 1, chosen + [size] * number)
+            size = below[size - 1]
+
+    search(capacity - largest, capacity, [largest])
+    return iter(sorted(found, key=lambda x: x[0]))
+
+
+def fewer_bins(counts: np.ndarray, capacity: int, most: int) -> list[list[int]] | None:
+    """At most ``most`` bins of sizes that hold all pieces, or None if none are found.
+
+    Bins are filled one after the other; when together they waste more than
+    ``most`` bins can, the search goes back and fills earlier ones differently.
+    """
+    counts = counts.copy()
+    allowed = most * capacity - int((counts * np.arange(capacity + 1)).sum())
+    if allowed < 0:
+        return None
+    waiting = [fillings(counts, capacity, allowed)]
+    bins: list[tuple[int, list[int]]] = []
+    for _ in range(REFILLED + 2 * most):
+        filling = next(waiting[-1], None)
+        if filling is None:
+            waiting.pop()
+            if not bins:
+                return None
+            waste, members = bins.pop()
+            allowed += waste
+            np.add.at(counts, members, 1)
+            continue
+        bins.append(filling)
+        allowed -= filling[0]
+        np.subtract.at(counts, filling[1], 1)
+        if not counts.any():
+            return [members for _, members in bins]
+        waiting.append(fillings(counts, capacity, allowed))
+    return None
+
+
 def pack_sizes(sizes: Iterable[int], capacity: int) -> list[list[int]]:
-    """Bins of at most ``capacity``, each a list of positions in ``sizes``."""
+    """Bins of at most ``capacity``, each a list of positions in ``sizes``.
+
+    Unless completing bin after bin gives the least possible number, a best-fit
+    packing and other fillings of earlier bins are tried.
+    """
+    sizes = list(sizes)
+    bins = complete_bins(sizes, capacity)
+    counts = np.bincount(np.array(sizes, np.int64), minlength=capacity + 1)
+    least = least_bins(counts, capacity)
+    if len(bins) == least:
+        return bins
+    better = None
+    fitted = best_fit(counts, capacity)
+    most = len(bins)
+    if len(fitted) < most:
+        better, most = fitted, len(fitted)
+    while most > least and (found := fewer_bins(counts, capacity, most - 1)):
+        better, most = found, len(found)
+    if better is None:
+        return bins
+    waiting: list[list[int]] = [[] for _ in range(capacity + 1)]
+    for position, size in enumerate(sizes):
+        waiting[size].append(position)
+    return [[waiting[size].pop() for size in members] for members in better]
+
+
+def complete_bins(sizes: list[int], capacity: int) -> list[list[int]]:
+    """Bins completed one at a time with the least waste, as positions in ``sizes``."""
     waiting: list[list[int]] = [[] for _ in range(capacity + 1)]
     for position, size in enumerate(sizes):
         waiting[size].append(position)
