@@ -69,20 +69,31 @@ def text_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _token_pieces(documents: DataFrame) -> DataFrame:
+    """The documents' tokens in pieces of at most 4096."""
+    path = _tokenizer("word_bpe_49k.json")
+    return packing.token_pieces(documents, path, SEQUENCE_TOKENS, end_id=1)
+
+
 def pack_documents(documents: DataFrame) -> DataFrame:
-    """The documents' tokens placed in sequences of at most 4096 tokens."""
-    pieces = packing.token_pieces(
-        documents, _tokenizer("word_bpe_49k.json"), SEQUENCE_TOKENS, end_id=1
-    )
-    digests = pieces.select(
-        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")
-    )
-    return packing.pack(materialize(digests, "pieces"), SEQUENCE_TOKENS)
+    """The documents' token ids, placed in sequences of at most 4096 tokens.
+
+    ``ids`` holds each piece's tokens as little-endian 32-bit integers; the pieces
+    of a sequence, in order of their offsets, are its tokens.
+    """
+    # Keys may be NULL or repeated, so pieces are told apart by a number of their own.
+    numbered = _token_pieces(documents).withColumn("_piece_id", F.monotonically_increasing_id())
+    pieces = materialize(numbered, "pieces")
+    places = packing.pack(pieces.drop("ids"), SEQUENCE_TOKENS)
+    return places.join(pieces.select("_piece_id", "ids"), "_piece_id").drop("_piece_id")
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's tokens placed in sequences of at most 4096 tokens."""
-    return pack_documents(read_table(spark, tables_dir, "documents"))
+    """Places and checksums of every document's tokens in sequences of at most 4096 tokens."""
+    digests = _token_pieces(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")
+    )
+    return packing.pack(materialize(digests, "pieces"), SEQUENCE_TOKENS)
 
 
 def text_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

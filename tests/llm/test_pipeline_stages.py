@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from estate_analytics.llm import exact_copies, language, near_copies, repeats, sketches
+from estate_analytics.llm import exact_copies, language, near_copies, queries, repeats, sketches
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id string, row int"
 
@@ -77,6 +80,27 @@ def test_long_texts_are_looked_at_in_parts(spark, texts, monkeypatch):
     assert _kept(repeats.cut_repeats(df)) == Counter({(1, f"{a}||"), (2, "##"), (3, " ")})
 
 
+def test_packed_sequences_hold_every_token(spark, texts):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    long = " ".join(texts * 4)
+    rows = [(1, texts[0]), (1, texts[1]), (None, texts[2]), (None, long), (2, None)]
+    packed = corpus_pipeline.pack_sequences(spark, _table(spark, rows), "").collect()
+    sequences: dict[int, list[int]] = {}
+    for row in sorted(packed, key=lambda x: (x.sequence_id, x.offset)):
+        tokens = sequences.setdefault(row.sequence_id, [])
+        assert len(tokens) == row.offset and len(row.ids) == 4 * row.length
+        tokens += np.frombuffer(row.ids, "<u4").tolist()
+    assert max(map(len, sequences.values())) <= queries.SEQUENCE_TOKENS
+    expected = Counter()
+    for key, text in rows:
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
+        for piece, at in enumerate(range(0, len(ids), queries.SEQUENCE_TOKENS)):
+            expected[key, piece, tuple(ids[at : at + queries.SEQUENCE_TOKENS])] += 1
+    found = ((x.doc_id, x.piece, tuple(np.frombuffer(x.ids, "<u4").tolist())) for x in packed)
+    assert Counter(found) == expected
+
+
 def test_stages_take_empty_tables(spark):
     docs = _table(spark, [])
     for _, stage in corpus_pipeline.STAGES:
