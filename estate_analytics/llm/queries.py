@@ -7,11 +7,25 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estate_analytics.llm import byte_bpe, exact_copies, kneser_ney, language, main_text, near_copies, packing, repeats, sketches, toxicity
+from estate_analytics.llm import (
+    byte_bpe,
+    exact_copies,
+    infill,
+    kneser_ney,
+    language,
+    main_text,
+    near_copies,
+    packing,
+    repeats,
+    shards,
+    sketches,
+    toxicity,
+)
 from estate_analytics.sources.tables import read_table
 from estate_analytics.workspace import materialize
 
 SEQUENCE_TOKENS = 4096
+SHARDS = 16
 
 
 def _tokenizer(name: str) -> str:
@@ -164,3 +178,36 @@ def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
         "score",
         "perplexity",
     )
+
+
+def infill_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's fill-in-the-middle example and of the text restored from it."""
+    examples = infill.infill_examples(read_table(spark, tables_dir, "documents"))
+    return infill.restored_texts(examples).select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2("restored", 256).alias("restored_sha256"),
+    )
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's shard of 16, its place there, and its shard once there are 17.
+
+    The key decides alone: size and text_crc32 only describe the document.
+    """
+    text = F.coalesce("text", F.lit(""))
+    documents = read_table(spark, tables_dir, "documents").select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("key").alias("law"),
+    )
+    tree = shards.even_tree(SHARDS)
+    placed = shards.place(documents, tree)
+    placed = shards.place(placed, shards.with_new_shard(tree), shard="grown_shard")
+    columns = ["doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard"]
+    return shards.with_slots(placed).select(columns)
