@@ -37,66 +37,48 @@ def with_new_shard(tree: Tree, weight: float = 1.0) -> Tree:
     return {**tree, f"region of shard {shard}": {f"rack of shard {shard}": {shard: weight}}}
 
 
-def _drawn(key: Column, weights: dict[object, float], level: str) -> Column:
-    """The number of the child that wins the draw; children of no weight never do."""
-    draws = []
-    for number, (name, weight) in enumerate(weights.items()):
-        if weight <= 0:
-            continue
-        bits = F.shiftrightunsigned(F.xxhash64(F.lit(f"{level} {name}"), key), 11)
+def _winner(children: Column, key: Column) -> Column:
+    """What the child with the smallest draw leads to."""
+
+    def drawn(child: Column) -> Column:
+        bits = F.shiftrightunsigned(F.xxhash64(child["name"], key), 11)
         # Exponential numbers: the smallest is each child's as often as its share of the weight.
-        wait = -F.log((bits + F.lit(0.5)) / F.lit(float(1 << 53))) / F.lit(float(weight))
-        draws.append(F.struct(wait.alias("wait"), F.lit(number).alias("child")))
-    return draws[0]["child"] if len(draws) == 1 else F.array_min(F.array(*draws))["child"]
+        wait = -F.log((bits + F.lit(0.5)) / F.lit(float(1 << 53))) / child["weight"]
+        return F.struct(wait.alias("wait"), child["leads_to"].alias("leads_to"))
+
+    return F.array_min(F.transform(children, drawn))["leads_to"]
 
 
-def _one_of(index: Column, values: list[Column]) -> Column:
-    """The value at ``index``, computing no other."""
-    if len(values) == 1:
-        return values[0]
-    found = F.when(index == 0, values[0])
-    for number, value in enumerate(values[1:], 1):
-        found = found.when(index == number, value)
-    return found
+def _children(rows: list[tuple[str, float, int]]) -> Column:
+    names = ("name", "weight", "leads_to")
+    return F.array(
+        *[F.struct(*[F.lit(x).alias(n) for x, n in zip(row, names, strict=True)]) for row in rows]
+    )
 
 
 def place(df: DataFrame, tree: Tree, key: str = "doc_id", shard: str = "shard") -> DataFrame:
-    """``df`` with the shard of each row.
+    """``df`` with the shard of each row; nodes without weight get no rows.
 
     Only the key, as text, and the tree decide; NULL is a key like any other.
     """
-    name = F.coalesce(F.concat(F.lit("="), F.col(key).cast("string")), F.lit(""))
-
-    def weight(node: dict) -> float:
-        return sum(weight(x) if isinstance(x, dict) else max(x, 0) for x in node.values())
-
-    if not weight(tree) > 0:
+    regions, racks, leaves = [], [], []
+    for region, inside in tree.items():
+        members = []
+        for rack, shards in inside.items():
+            weighted = [(f"shard {x}", float(w), x) for x, w in shards.items() if w > 0]
+            if weighted:
+                members.append((rack, sum(w for _, w, _ in weighted), len(leaves)))
+                leaves.append(_children(weighted))
+        if members:
+            regions.append((region, sum(w for _, w, _ in members), len(racks)))
+            racks.append(_children(members))
+    if not regions:
         raise ValueError("no shard has any weight")
-    tree = {
-        region: {rack: shards for rack, shards in racks.items() if weight(shards)}
-        for region, racks in tree.items()
-        if weight(racks)
-    }
-    regions = [list(racks.values()) for racks in tree.values()]
-    region = _drawn(name, {x: weight(racks) for x, racks in tree.items()}, "region")
-    rack = _one_of(
-        F.col("_region"),
-        [_drawn(name, {x: weight(y) for x, y in racks.items()}, "rack") for racks in tree.values()],
-    )
-    leaves = [
-        _one_of(F.col("_rack"), [_leaf(name, shards) for shards in racks]) for racks in regions
-    ]
-    return (
-        df.withColumn("_region", region)
-        .withColumn("_rack", rack)
-        .withColumn(shard, _one_of(F.col("_region"), leaves))
-        .drop("_region", "_rack")
-    )
-
-
-def _leaf(key: Column, shards: dict[int, float]) -> Column:
-    """The number of the shard that a row of this rack goes to."""
-    return _one_of(_drawn(key, shards, "shard"), [F.lit(x) for x in shards])
+    name = F.coalesce(F.concat(F.lit("="), F.col(key).cast("string")), F.lit(""))
+    found = _winner(_children(regions), name)
+    for level in (racks, leaves):
+        found = _winner(F.element_at(F.array(*level), found + 1), name)
+    return df.withColumn(shard, found)
 
 
 def with_slots(df: DataFrame, key: str = "doc_id", shard: str = "shard") -> DataFrame:
