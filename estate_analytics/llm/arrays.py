@@ -29,19 +29,20 @@ def kept(name: str, made_from: str, make: Callable):
     return held[name][1]
 
 
-def let_go() -> None:
-    """Frees what earlier tasks left in this worker process with ``kept``.
+def let_go(*but: str) -> None:
+    """Frees what earlier tasks left in this worker process with ``kept``, ``but`` for some names.
 
     Workers outlive their tasks, so the tokenizers of one operator would
     otherwise take memory from all operators after it.
     """
     held = vars(sys.modules.get("_estate_llm_kept", types.ModuleType("_estate_llm_kept")))
-    names = [x for x in held if not x.startswith("__")]
+    names = [x for x in held if not x.startswith("__") and x not in but]
     for name in names:
         del held[name]
     if names:
         # Such objects may refer to each other.
         gc.collect()
+        pa.default_memory_pool().release_unused()
 
 
 def slices(batch: pa.RecordBatch, rows: int = 500) -> Iterator[pa.RecordBatch]:

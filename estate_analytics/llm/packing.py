@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estate_analytics.llm.arrays import kept, slices
+from estate_analytics.llm.arrays import kept, let_go, slices
 from estate_analytics.llm.word_memory import WordMemory
 from estate_analytics.workspace import materialize
 
@@ -287,22 +287,23 @@ class WordIds:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.memory = WordMemory(self._encode_words)
-        self.mark = self._ids("|")
-        # The same vocabulary and merges for words that need no normalising or cutting.
-        self.letters = Tokenizer.from_file(path)
-        self.letters.normalizer = None
-        self.letters.pre_tokenizer = pre_tokenizers.Sequence(
+        self.usual = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        # For words that need no normalising or cutting.
+        self.letters = None, pre_tokenizers.Sequence(
             [
                 pre_tokenizers.Split(" ", "removed"),
                 pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False),
             ]
         )
+        self.mark = self._ids("|")
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[at for piece, at in vocabulary.items() if piece.endswith("</w>")]] = True
         self.stops = {x: self._ids(x).tobytes() for x in ",."}
 
-    def _ids(self, text: str) -> np.ndarray:
+    def _ids(self, text: str, steps: tuple | None = None) -> np.ndarray:
+        """Ids after the tokenizer's own steps, or others, have normalised and cut the text."""
+        self.tokenizer.normalizer, self.tokenizer.pre_tokenizer = steps or self.usual
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
     def _encode_words(self, words: list[str]) -> Iterator[bytes]:
@@ -317,7 +318,7 @@ class WordIds:
         found = {}
         if bases:
             joined = " ".join(bases.values())
-            ids = np.array(self.letters.encode(joined, add_special_tokens=False).ids, "<u4")
+            ids = self._ids(joined, self.letters)
             ends = (np.flatnonzero(self.ends_word[ids]) + 1).tolist()
             for word, part in zip(bases, _cut(ids.tobytes(), ends, 0), strict=True):
                 found[word] = part + tails[word]
@@ -359,6 +360,7 @@ def token_pieces(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        let_go("word_ids")
         coder = kept("word_ids", tokenizer_path, lambda: WordIds(tokenizer_path))
         end = np.array([end_id], "<u4").tobytes()
         for batch in (part for whole in batches for part in slices(whole)):

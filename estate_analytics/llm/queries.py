@@ -149,7 +149,7 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's toxicity, learned from the labels of four fifths of the table."""
     documents = read_table(spark, tables_dir, "documents").withColumn("held_out", _fold(5) == 0)
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.learn_toxicity(documents.where("not held_out").join(labels, "doc_id"))
+    model = toxicity.learn_toxicity(documents.where("not held_out"), labels)
     return toxicity.score_toxicity(documents, model).select(
         "doc_id",
         (_fold(5) == 0).alias("held_out"),

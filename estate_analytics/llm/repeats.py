@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,6 +35,7 @@ TOGETHER = 4_096
 # An anchor with more different stretches than this is split by whole windows.
 MAX_VARIANTS = 2_000
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_RUNS = 200_000
 # Bytes of text looked at together.
 CHUNK = 1 << 19
 PLACE = np.uint64((1 << 24) - 1)
@@ -195,10 +196,10 @@ def _sorted_out(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.R
 def repeated_spans(
     df: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH
 ) -> DataFrame:
-    """For each text with repeated windows, ``key`` and runs of their starts: first, last.
+    """For each stretch with repeated windows, ``key`` and ``spans``: runs of their starts.
 
-    Places are bytes of the UTF-8 text.  A row for every run; runs may touch.
-    Keys should be unique.
+    A span has the first and the last start, in bytes of the UTF-8 text.  A text
+    has a row for each of its stretches; spans may touch.  Keys should be unique.
     """
     texts = df.select(F.col(key).alias("id"), F.col(text).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
@@ -250,22 +251,45 @@ def repeated_spans(
         )
         places = windows.groupBy("gram", "window").agg(F.sum("copies").alias("places"))
         again = windows.join(places.where("places > 1"), ["gram", "window"])
-        found = found.union(again.select("gram", "content", "begin", F.col("begin").alias("until")))
-    return stretches.join(found, ["gram", "content"]).select(
-        F.col("id").alias(key),
-        (F.col("first") + F.col("begin")).alias("first"),
-        (F.col("first") + F.col("until")).alias("last"),
+        # Windows in a row make one run.
+        order = F.row_number().over(Window.partitionBy("gram", "content").orderBy("begin"))
+        again = again.select("gram", "content", "begin", (F.col("begin") - order).alias("run"))
+        runs = again.groupBy("gram", "content", "run").agg(F.min("begin"), F.max("begin"))
+        found = found.union(runs.drop("run"))
+    # One row for each stretch, so a stretch with many copies makes no more rows than it has.
+    runs = found.groupBy("gram", "content").agg(
+        F.collect_list(F.struct("begin", "until")).alias("runs")
     )
+    runs = broadcast_if_small(materialize(runs, "runs"), MAX_BROADCAST_RUNS)
+    moved = F.transform(
+        "runs",
+        lambda x: F.struct(
+            (F.col("first") + x["begin"]).alias("first"), (F.col("first") + x["until"]).alias("last")
+        ),
+    )
+    return stretches.join(runs, ["gram", "content"]).select(F.col("id").alias(key), moved.alias("spans"))
+
 
+def _kept_bytes(
+    data: np.ndarray, spans: list[tuple[int, int]], length: int, least_words: int
+) -> tuple[np.ndarray, int]:
+    """The bytes outside all windows that start in the spans, and the number of removed runs.
 
-def _kept_bytes(data: np.ndarray, spans: list[tuple[int, int]], length: int):
-    """The bytes outside all windows that start in the spans, and the number of removed runs."""
+    Runs with fewer words stay, where words are what white space separates.
+    """
     edges = np.zeros(len(data) + 1, np.int32)
     first, last = np.array(spans, np.int64).reshape(-1, 2).T
     np.add.at(edges, first, 1)
     np.add.at(edges, last + length, -1)
     gone = np.cumsum(edges)[:-1] > 0
-    return data[~gone], int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
+    borders = np.flatnonzero(np.diff(np.pad(gone.astype(np.int8), 1))).reshape(-1, 2)
+    removed = 0
+    for start, end in borders.tolist():
+        if least_words and len(data[start:end].tobytes().split()) < least_words:
+            gone[start:end] = False
+        else:
+            removed += 1
+    return data[~gone], removed
 
 
 def without_repeats(
@@ -279,26 +303,33 @@ def without_repeats(
     where keys or whole rows are repeated.  Removal may cut a character of
     several bytes in two.
     """
-    cut = _cut_rows(df.select(key, text), key, text, length, as_text=False)
+    cut = _cut_rows(df.select(key, text), key, text, length, 0, as_text=False)
     return cut.select(f"row.{key}", "n_bytes", "n_removed", "n_spans", "kept")
 
 
 def cut_repeats(
-    df: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH
+    df: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    length: int = LENGTH,
+    least_words: int = 0,
 ) -> DataFrame:
     """``df`` with every text cut as by ``without_repeats``, all rows and columns kept.
 
-    A character that the cut would halve goes as a whole; NULL becomes empty.
+    Stretches of fewer than ``least_words`` words stay.  A character that the cut
+    would halve goes as a whole; NULL becomes empty.
     """
-    cut = _cut_rows(df, key, text, length, as_text=True)
+    cut = _cut_rows(df, key, text, length, least_words, as_text=True)
     places = [F.col("kept" if x == text else f"row.`{x}`").alias(x) for x in df.columns]
     return cut.select(places)
 
 
-def _cut_rows(df: DataFrame, key: str, text: str, length: int, as_text: bool) -> DataFrame:
+def _cut_rows(
+    df: DataFrame, key: str, text: str, length: int, least_words: int, as_text: bool
+) -> DataFrame:
     """``row``, all columns but the text, beside the counts of removed bytes and what is left."""
     spans = repeated_spans(identified(df, key, text), "id", "text", length)
-    gathered = spans.groupBy("id").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+    gathered = spans.groupBy("id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
     others = F.struct(*[F.col(f"`{x}`") for x in df.columns if x != text])
     texts = df.select(identity(key, text).alias("id"), others.alias("row"), F.col(text).alias("text"))
 
@@ -310,7 +341,7 @@ def _cut_rows(df: DataFrame, key: str, text: str, length: int, as_text: bool) ->
                 kept, runs = data, 0
                 if found.is_valid:
                     pairs = list(zip(*(found.values.field(i).to_pylist() for i in (0, 1)), strict=True))
-                    rest, runs = _kept_bytes(np.frombuffer(data, np.uint8), pairs, length)
+                    rest, runs = _kept_bytes(np.frombuffer(data, np.uint8), pairs, length, least_words)
                     kept = rest.tobytes()
                 out.append((len(data), len(data) - len(kept), runs, kept))
             if as_text:
