@@ -14,6 +14,8 @@ from estate_analytics.llm import exact_copies, language, near_copies, queries, r
 from estate_analytics.sources.tables import read_table
 from estate_analytics.workspace import materialize
 
+PASSAGE_BYTES, PASSAGE_WORDS = 200, 51
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents without text in any language."""
@@ -31,8 +33,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cuts long passages that occur more than once out of every text."""
-    return repeats.cut_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Cuts passages of over 50 words that occur more than once out of every text.
+
+    Such passages are found by runs of 200 bytes, since 51 short words take little more.
+    """
+    cut = repeats.cut_repeats(docs, length=PASSAGE_BYTES, least_words=PASSAGE_WORDS)
+    return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
