@@ -66,6 +66,16 @@ def test_repeats_are_cut_from_the_right_rows(spark, texts):
     assert _kept(cut) == Counter({(1, f"{a}|"), (1, c), (None, "éé"), (None, d), (2, "")})
 
 
+def test_only_passages_of_many_words_are_cut(spark, texts):
+    a, b, c, *_ = texts
+    many, few = " ".join(_prose(8, 51).split()), " ".join(x * 2 for x in _prose(9, 45).split())
+    rows = [(1, f"{a}\n{many}\n{b}"), (2, f"{c}\n{many}"), (3, f"{b[:90]}|{few}|"), (4, f"#{few}#")]
+    cut = corpus_pipeline.cut_repeats(spark, _table(spark, rows), "")
+    kept = {row.doc_id: row.text for row in cut.collect()}
+    assert many not in kept[1] + kept[2] and kept[1].startswith(a) and kept[2].startswith(c)
+    assert (kept[3], kept[4]) == (rows[2][1], rows[3][1])
+
+
 def test_every_row_has_one_next_text(spark, texts):
     rows = [(k, x) for k in (1, 1, 2, 2, 3) for x in texts[:2]]
     following = sketches.with_next(_table(spark, rows), "doc_id", ["text"]).collect()
