@@ -58,7 +58,7 @@ def anchored_stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> li
     Returns the row, the first and last window start, the anchor's place (all in
     ``data``), the anchor's hash and the hash of the bytes that the run covers.
     """
-    gram = min(GRAM, length)
+    gram = min(GRAM, max(1, length // 3))
     if len(data) < length:
         return [np.zeros(0, np.int64)] * 4 + [np.zeros(0, np.uint64)] * 2
     sums = hash_sums(data)
@@ -210,14 +210,17 @@ def repeated_spans(
         ),
         "stretches",
     )
+    # Most anchors occur once; their stretches need not move.
+    grams = stretches.groupBy("gram").agg(F.count("*").alias("places")).where("places > 1")
+    grams = materialize(grams.select("gram"), "grams")
+    stretches = stretches.join(broadcast_if_small(grams, MAX_BROADCAST_ROWS), "gram", "left_semi")
     place = F.struct("id", "first", "last", "anchor")
     contents = stretches.groupBy("gram", "content").agg(
         F.count("*").alias("copies"), F.min(place).alias("sample")
     )
-    grams = contents.groupBy("gram").agg(
-        F.sum("copies").alias("places"), F.count("*").alias("variants")
-    )
-    shared = materialize(contents.join(grams.where("places > 1"), "gram"), "shared")
+    contents = materialize(contents, "contents")
+    variants = contents.groupBy("gram").agg(F.count("*").alias("variants"))
+    shared = materialize(contents.join(variants, "gram"), "shared")
     fields = ["gram", "content", "copies", "variants", "sample.first", "sample.last"]
     wanted = shared.groupBy(F.col("sample.id").alias("id")).agg(
         F.collect_list(F.struct(*fields, "sample.anchor")).alias("wanted")
