@@ -14,7 +14,7 @@ from estate_analytics.llm import exact_copies, language, near_copies, queries, r
 from estate_analytics.sources.tables import read_table
 from estate_analytics.workspace import materialize
 
-PASSAGE_BYTES, PASSAGE_WORDS = 200, 51
+PASSAGE_BYTES, PASSAGE_WORDS = 240, 51
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cuts passages of over 50 words that occur more than once out of every text.
 
-    Such passages are found by runs of 200 bytes, since 51 short words take little more.
+    Such passages are found by runs of 240 bytes, which 51 words hardly ever fall short of.
     """
     cut = repeats.cut_repeats(docs, length=PASSAGE_BYTES, least_words=PASSAGE_WORDS)
     return cut.withColumn("n_chars", F.length("text").cast("long"))
