@@ -9,6 +9,7 @@ from estate_analytics.functions.csv_text import cell_value, csv_header, csv_reco
 from estate_analytics.functions.paths import city_code_of, city_name, path_segment
 from estate_analytics.operators.prepare import drop_label_rows
 from estate_analytics.schema import EXPECTED_HEADER, HEADER_COLUMNS, STORE_COLUMNS
+from estate_analytics.sources.csv_blocks import BLOCK_CHARS, block_records, text_blocks
 from estate_analytics.workspace import broadcast_if_small, spread_by_path
 
 # Latest files of up to this many (season, city) pairs are broadcast to the scan.
@@ -38,12 +39,14 @@ def parse_csv_text(
         *[F.array_position("_header", F.lit(h)).alias(f"_at_{name}") for h, name in columns.items()],
         F.posexplode(F.slice("_records", 2, F.greatest(F.size("_records"), F.lit(1)))).alias("_pos", "_record"),
     )
+    return _bound(per_file.withColumn("record_no", (F.col("_pos") + 2).cast("bigint")), keep, columns)
+
+
+def _bound(records: DataFrame, keep: tuple[str, ...], columns: dict[str, str]) -> DataFrame:
+    """The cells of each ``_record`` under the names whose header stands at ``_at_<name>``."""
     names = list(columns.values())
-    with_fields = per_file.select(
-        *keep,
-        *[f"_at_{name}" for name in names],
-        (F.col("_pos") + 2).cast("bigint").alias("record_no"),
-        raw_fields("_record").alias("_cells"),
+    with_fields = records.select(
+        *keep, *[f"_at_{name}" for name in names], "record_no", raw_fields("_record").alias("_cells")
     )
 
     def value(name: str):
@@ -54,9 +57,31 @@ def parse_csv_text(
     return with_fields.select(*keep, "record_no", *[value(name) for name in names])
 
 
-def csv_file_records(files: DataFrame) -> DataFrame:
-    """Every record of every file (label rows included) as text columns."""
-    return parse_csv_text(spread_by_path(files.select("path", "content")), "content", ("path",))
+def parse_csv_blocks(blocks: DataFrame, columns: dict[str, str] = HEADER_COLUMNS) -> DataFrame:
+    """As :func:`parse_csv_text` with ``path``, for files in blocks that many tasks parse.
+
+    ``blocks`` comes from ``csv_blocks.text_blocks`` or ``csv_blocks.read_csv_blocks``.
+    """
+    records = block_records(blocks).withColumnRenamed("record", "_record")
+    header = csv_header("_record")
+    headers = records.where("record_no = 1").select("path", header.alias("_header")).select(
+        "path", *[F.array_position("_header", F.lit(h)).alias(f"_at_{name}") for h, name in columns.items()]
+    )
+    rows = records.where("record_no > 1").join(broadcast_if_small(headers, MAX_BROADCAST_FILES), "path")
+    return _bound(rows, ("path",), columns)
+
+
+def csv_file_records(files: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """Every record of every file (label rows included) as text columns.
+
+    A file of more than ``block_chars`` characters is parsed by several tasks.
+    """
+    files = files.select("path", "content")
+    large = F.length("content") > block_chars
+    if files.where(large).isEmpty():
+        return parse_csv_text(spread_by_path(files), "content", ("path",))
+    small = parse_csv_text(spread_by_path(files.where(~large)), "content", ("path",))
+    return small.unionByName(parse_csv_blocks(text_blocks(files.where(large), block_chars)))
 
 
 def header_check(files: DataFrame, expected: list[str] = EXPECTED_HEADER) -> DataFrame:
