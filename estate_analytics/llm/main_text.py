@@ -37,8 +37,8 @@ ARTICLE = set("article main".split())
 # What the class, id or role of such an element calls it, and what may stand beside that in the
 # same name: "site-footer" is a footer, but "has-sidebar" and "with-nav" are no such element.
 KINDS = (
-    r"(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|header"
-    r"|menu|nav[a-z]*|newsletter|notice|popup|promo[a-z]*|related|replies|share|sharing|sidebar"
+    r"(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|consent|cookies?|discussion|disqus|feedback"
+    r"|footer|gdpr|header|menu|nav[a-z]*|newsletter|notice|popup|promo[a-z]*|related|replies|share|sharing|sidebar"
     r"|social|sponsor[a-z]*|subscribe|toolbar|widget)"
 )
 PLACES = (
@@ -51,15 +51,19 @@ BESIDE_NAME = re.compile(
     rf"(?!(?:article|entry|post|story)[-_]+header)(?:{PLACES}[-_]+)*{KINDS}\d*"
     rf"(?:[-_]+(?:{PLACES}|{KINDS}))*"
 )
+# What stands in a tag after its name; a quote opens a value only after "=".
+ATTRIBUTES = (
+    r"(?:[^>=]|=\s*(?:\"[^\"]*\"|'[^']*')|=(?!\s*(?:\"[^\"]*\"|'[^']*')))*"
+)
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>"
-    r"|<(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    rf"|<(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>{ATTRIBUTES})>",
     re.S,
 )
 # The tags of each silent element, to find where it ends.
 SILENT_TAGS = {
     name: re.compile(
-        rf"<!--.*?-->|<(?P<close>/?){name}(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>"
+        rf"<!--.*?-->|<(?P<close>/?){name}(?=[\s/>]){ATTRIBUTES}>"
         if name not in PLAIN
         else rf"<(?P<close>/){name}(?=[\s/>])[^>]*>",
         re.I | re.S,
@@ -114,6 +118,10 @@ LABELLED_BLOCKS = (
     (24, 0.0, 45, 0.0, 3, 1.0, 0, 0, 0, 1),
     (35, 0.0, 1, 1.0, 2, 1.0, 0, 0, 0, 1),
     (60, 0.0, 2, 1.0, 5, 0.0, 0, 0, 0, 1),
+    (1, 0.0, 0, 0.0, 1, 0.0, 0, 0, 1, 1),
+    (1, 0.0, 1, 0.0, 2, 0.0, 0, 0, 0, 1),
+    (2, 0.0, 1, 0.0, 0, 0.0, 0, 0, 0, 1),
+    (6, 0.0, 4, 0.0, 9, 0.0, 0, 0, 0, 1),
     (3, 1.0, 2, 1.0, 4, 1.0, 0, 0, 0, 0),
     (20, 0.9, 6, 1.0, 5, 0.8, 0, 0, 0, 0),
     (30, 0.7, 25, 0.8, 3, 1.0, 0, 0, 0, 0),
