@@ -119,10 +119,12 @@ def archive_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of the city sale members of every complete landed archive.
 
     The archives are opened once, into a table of member texts; those that
-    cannot be opened are written to an error list by path.
+    cannot be opened, and members that are not UTF-8, are written to an error
+    list by path and member.
     """
     texts = materialize(archives.member_texts(read_table(spark, tables_dir, "season_archives")), "member-texts")
-    archives.unreadable_archives(texts).write.parquet(new_run_dir(spark, "unreadable-archives"))
+    problems = texts.where("error is not null").select("path", "member", "error")
+    problems.write.parquet(new_run_dir(spark, "unreadable-archives"))
     return archives.member_records(texts)
 
 

@@ -38,21 +38,39 @@ MEMBER_SCHEMA = "path string, member string, text string"
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _check_archive(content: bytes) -> tuple[list[str], str | None]:
-    """Member names of a complete archive, or the reason it cannot be read."""
+def _check_archive(content: bytes) -> tuple[dict[str, str | None], str | None]:
+    """Members of a complete archive, or the reason it cannot be read.
+
+    A CSV member that is not UTF-8 comes with the reason, any other with None.
+    """
+    import codecs
     import io
     import zipfile
 
+    found: dict[str, str | None] = {}
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            names = archive.namelist()
             for info in archive.infolist():
+                found[info.filename] = None
+                text = codecs.getincrementaldecoder("utf-8")() if info.filename.endswith(".csv") else None
                 with archive.open(info) as member:
-                    while member.read(1 << 20):
-                        pass
-        return names, None
+                    while part := member.read(1 << 20):
+                        text = text and _decoded(text, part, False, found, info.filename)
+                if text:
+                    _decoded(text, b"", True, found, info.filename)
+        return found, None
     except Exception as exc:
-        return [], f"{type(exc).__name__}: {exc}"
+        return {}, f"{type(exc).__name__}: {exc}"
+
+
+def _decoded(text, part: bytes, final: bool, found: dict[str, str | None], name: str):
+    """The decoder once it has read ``part``; None, with the reason noted, where it could not."""
+    try:
+        text.decode(part, final)
+    except UnicodeDecodeError as exc:
+        found[name] = f"not UTF-8: {exc.reason}"
+        return None
+    return text
 
 
 def _inventory(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -62,7 +80,7 @@ def _inventory(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             names, error = _check_archive(content)
             if error is not None:
                 rows.append((path, modified, None, error))
-            rows.extend((path, modified, name, None) for name in names)
+            rows.extend((path, modified, name, problem) for name, problem in names.items())
         yield pd.DataFrame(rows, columns=["path", "modification_time", "member", "error"])
 
 
@@ -86,7 +104,10 @@ def _complete_members(member_glob: str):
                 wanted = [n for n in names if fnmatch.fnmatchcase(n, member_glob)]
                 with zipfile.ZipFile(io.BytesIO(content)) as archive:
                     for name in wanted:
-                        yield row(path, name, archive.read(name).decode("utf-8-sig", errors="replace"), None)
+                        try:
+                            yield row(path, name, archive.read(name).decode("utf-8-sig"), None)
+                        except UnicodeDecodeError as exc:
+                            yield row(path, name, None, f"not UTF-8: {exc.reason}")
 
     return expand
 
@@ -99,13 +120,15 @@ def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for path, content, wanted in zip(batch["path"], batch["content"], batch["wanted"]):
             with zipfile.ZipFile(io.BytesIO(content)) as archive:
                 for name in wanted:
-                    text = archive.read(name).decode("utf-8-sig", errors="replace")
+                    # Members with other encodings never win, see archive_inventory.
+                    text = archive.read(name).decode("utf-8-sig")
                     yield pd.DataFrame({"path": [path], "member": [name], "text": [text]})
 
 
 def archive_inventory(archives: DataFrame) -> DataFrame:
     """One row per member of each complete archive, or one error row per unreadable one.
 
+    A CSV member that is not UTF-8 has an ``error`` of its own, so no release is taken from it.
     Reading every member in full verifies its checksum; only names leave the
     Python worker, so the output is small.
     """
@@ -117,7 +140,13 @@ def archive_inventory(archives: DataFrame) -> DataFrame:
 
 def unreadable_archives(inventory: DataFrame) -> DataFrame:
     """Paths of archives that are not complete ZIPs, with the reason."""
-    return inventory.filter(F.col("error").isNotNull()).select("path", "error")
+    return inventory.filter(F.col("error").isNotNull() & F.col("member").isNull()).select("path", "error")
+
+
+def undecodable_members(inventory: DataFrame) -> DataFrame:
+    """CSV members of complete archives that are not UTF-8: path, member and the reason."""
+    broken = F.col("error").isNotNull() & F.col("member").isNotNull()
+    return inventory.filter(broken).select("path", "member", "error")
 
 
 def extract_members(archives: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -138,7 +167,8 @@ def member_texts(archives: DataFrame, member_glob: str = SALE_MEMBER_GLOB) -> Da
     """Texts of the matching members of every complete archive.
 
     ``path``, ``member``, ``text`` and ``error``; an archive that cannot be read
-    gives one row with its error and no member.
+    gives one row with its error and no member, and a member that is not UTF-8
+    one with its error and no text.
     """
     landed = spread_by_path(archives.select("path", "content"))
     return landed.mapInPandas(_complete_members(member_glob), f"{MEMBER_SCHEMA}, error string")

@@ -111,6 +111,28 @@ def test_unreadable_archives_are_listed_and_skipped(spark):
     ]
 
 
+def test_members_in_other_encodings_are_listed_and_never_win(spark):
+    # Made-up archives: the newer one holds a member in Big5, after a long part that any encoding reads.
+    record = "\n大安區,,,1080520,十三層,住宅大樓,住家用,,,,,S{}\n"
+    older = zip_bytes({f"{x}_lvr_land_A.csv": HEADER + record.format(1) for x in "AF"})
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as archive:
+        archive.writestr("A_lvr_land_A.csv", b"x" * (1 << 21) + (HEADER + record.format(2)).encode("big5"))
+        archive.writestr("F_lvr_land_A.csv", (HEADER + record.format(2)).encode())
+    table = archive_table(spark, [("landing/1/1082.zip", older), ("landing/2/1082.zip", buffer.getvalue())])
+    inventory = archives.archive_inventory(table)
+    assert archives.unreadable_archives(inventory).isEmpty()
+    found = archives.undecodable_members(inventory).collect()
+    assert [(x.path, x.member) for x in found] == [("landing/2/1082.zip", "A_lvr_land_A.csv")]
+    assert found[0].error.startswith("not UTF-8")
+    stored = archives.ingest_archives(table).collect()
+    assert {(x.city_code, x.serial_no) for x in stored} == {("A", "S1"), ("F", "S2")}
+    rows = archives.archive_members(table).select("path", "member").collect()
+    assert Counter(map(tuple, rows)) == Counter(
+        [("landing/1/1082.zip", "A_lvr_land_A.csv"), *[(f"landing/{i}/1082.zip", "F_lvr_land_A.csv") for i in (1, 2)]]
+    )
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
 def test_unreadable_archives_job(spark, scale):
     got = sorted(r.path for r in ingest.unreadable_archives(spark, tables(scale)).collect())
