@@ -25,7 +25,8 @@ JOBS = {
     name: getattr(module, name)
     for module, names in [
         (reports, ["high_rise_events", "distinct_events", "events_by_day", "slots_by_city", "sort_city_date",
-                   "city_timeline_report", "season_timeline_report", "city_year_timeline"]),
+                   "city_timeline_report", "season_timeline_report", "city_year_timeline",
+                   "report_spelling_check"]),
         (rows, ["tag_city", "drop_label_rows", "filter_equals", "building_type_match", "exclude_low_rise",
                 "filter_cities", "split_by_city", "normalize_roc_dates", "roc_date_check", "infer_types",
                 "json_records", "json_row_arrays"]),
@@ -33,8 +34,9 @@ JOBS = {
                   "store_search", "unanswered_searches"]),
         (ingest, ["season_keys", "season_store", "season_slice", "csv_file_scan", "csv_header_check",
                   "city_csv_ingest", "archive_members", "season_ingest", "archive_timeline_report",
-                  "unreadable_archives", "season_releases", "landed_records", "release_changes"]),
-        (sales, ["re_reported_sales", "district_price_trend"]),
+                  "unreadable_archives", "season_releases", "landed_records", "release_changes",
+                  "record_history"]),
+        (sales, ["re_reported_sales", "district_price_trend", "comparable_sales", "price_estimates"]),
         (streams, ["archive_stream_ingest", "search_request_stream"]),
     ]
     for name in names

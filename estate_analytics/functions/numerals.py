@@ -9,6 +9,17 @@ from pyspark.sql import functions as F
 DIGITS = "零一二三四五六七八九"
 LIMIT = 100_000_000
 
+# The numerals of 1 to 9, 1 to 99, 1 to 999 and 1 to 9999 as regular expressions.
+_ONES = "[一二三四五六七八九]"
+_TENS = f"(?:{_ONES}十{_ONES}?|{_ONES})"
+_HUNDREDS = f"(?:{_ONES}百(?:零{_ONES}|{_ONES}十{_ONES}?)?|{_TENS})"
+_FULL_THOUSANDS = f"{_ONES}千(?:零{_TENS}|{_ONES}百(?:零{_ONES}|{_ONES}十{_ONES}?)?)?"
+_THOUSANDS = f"(?:{_FULL_THOUSANDS}|{_HUNDREDS})"
+# Every numeral that chinese_numeral and floor_label write; a leading 一十 may be a mere 十.
+NUMERAL = f"負?(?:零|一億|(?:{_THOUSANDS}|十{_ONES}?)(?:萬(?:{_FULL_THOUSANDS}|零{_HUNDREDS})?)?)"
+# Those of 12 or less.
+LOW_NUMERAL = f"(?:零|{_ONES}|一?十[一二]?|負{NUMERAL})"
+
 
 def chinese_numeral(value: Column | str) -> Column:
     """Spell an integer with 十百千萬, e.g. 13 -> 一十三, 10001 -> 一萬零一.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estate_analytics.functions.paths import archive_season
-from estate_analytics.operators import changes, events, prepare
+from estate_analytics.operators import changes, events, history, prepare
 from estate_analytics.schema import HEADER_COLUMNS, LAND_ROW_COLUMNS, STORE_COLUMNS, store_schema
 from estate_analytics.sinks import read_parts, write_parts
 from estate_analytics.sources import archives, csv_files, store
@@ -165,6 +165,26 @@ def release_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.release_changes(members, archives.store_rows_of_members(landed, members))
 
 
+def record_history(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Every version of every record of the monthly releases, with the time it was valid.
+
+    A later run with the same ``root`` opens only the members that its history lacks.
+    """
+    landed = read_table(spark, tables_dir, "monthly_archives")
+    inventory = materialize(archives.archive_inventory(landed), "monthly-inventory")
+    members = archives.city_members(inventory).distinct()
+    root = root or new_run_dir(spark, "record-history")
+    stored = history.read_stored(spark, root)
+    if stored is not None:
+        known = history.known_releases(stored)
+        same = [members[key].eqNullSafe(known[key]) for key in history.RELEASE]
+        members = members.join(known, same, "left_anti")
+    members = materialize(members, "new-members")
+    if stored is None or not members.isEmpty():
+        history.add_releases(spark, root, members, archives.store_rows_of_members(landed, members))
+    return history.read_history(spark, root)
+
+
 def archive_timeline_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The city timeline report computed from the store built out of landed archives."""
     sales = events.high_rise_stored_rows(season_ingest(spark, tables_dir))

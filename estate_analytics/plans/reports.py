@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estate_analytics.operators import events, prepare
+from estate_analytics.operators import events, prepare, spelling
 from estate_analytics.plans.sql_fragments import (
     CITY_CASE,
     EVENTS_LIST,
@@ -119,3 +119,8 @@ CITY_YEAR_TIMELINE_SQL = (
     f"FROM (SELECT city, CAST(year(date) AS INTEGER) AS year, date, {EVENTS_LIST} AS events "
     f"FROM ({HIGH_RISE_EVENTS}) GROUP BY city, year(date), date) GROUP BY city, year)"
 )
+
+
+def report_spelling_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records that the timeline report misjudges because of how they are written."""
+    return spelling.report_spelling_check(_land_rows(spark, tables_dir))
