@@ -304,7 +304,9 @@ class WordIds:
     def _ids(self, text: str, steps: tuple | None = None) -> np.ndarray:
         """Ids after the tokenizer's own steps, or others, have normalised and cut the text."""
         self.tokenizer.normalizer, self.tokenizer.pre_tokenizer = steps or self.usual
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        # This form of encoding leaves out the places of tokens in the text.
+        (found,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(found.ids, "<u4")
 
     def _encode_words(self, words: list[str]) -> Iterator[bytes]:
         """Ids of each word: Latin words by their letters, others with a bar between any two."""

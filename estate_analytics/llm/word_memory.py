@@ -1,4 +1,4 @@
-"""Encoding frequent words once per worker."""
+"""Encoding each distinct word once, as long as a worker remembers it."""
 
 from __future__ import annotations
 
@@ -7,49 +7,30 @@ from collections.abc import Callable, Iterable, Iterator
 # Words remembered before the memory starts afresh, about 180 bytes each.
 REMEMBERED = 400_000
 # Words handed to the encoder at once.
-TOGETHER = 256
-# Marks of words met before, by their hash; a power of two.
-MARKS = 1 << 22
+TOGETHER = 1024
 
 
 class WordMemory:
-    """Looks up the encoded form of words, asking the encoder only for others.
-
-    Most words of a large corpus never come back, so a word is remembered when it
-    is met for the second time.
-    """
+    """Looks up the encoded form of words, asking the encoder only for new ones."""
 
     def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]) -> None:
         self.encode = encode
         self.known: dict[str, bytes] = {"": b""}
-        self.met = bytearray(MARKS)
 
     def values(self, texts: list[list[str]]) -> Iterator[bytes]:
         """The joined encoded words of each text; frequent lookups happen once a word."""
         if len(self.known) > REMEMBERED:
-            self.known, self.met = {"": b""}, bytearray(MARKS)
-        known, met = self.known, self.met
+            self.known = {"": b""}
+        known = self.known
         found = [list(map(known.get, words)) for words in texts]
         partly = [None in x for x in found]
         missing: set[str] = set()
-        for words, values, gaps in zip(texts, found, partly, strict=True):
+        for words, gaps in zip(texts, partly, strict=True):
             if gaps:
-                missing.update(x for x, value in zip(words, values, strict=True) if value is None)
-        new = list(missing)
-        encoded: dict[str, bytes] = {}
+                missing.update(words)
+        new = list(missing.difference(known))
         for at in range(0, len(new), TOGETHER):
             some = new[at : at + TOGETHER]
-            encoded.update(zip(some, self.encode(some), strict=True))
-        for word, value in encoded.items():
-            mark = hash(word) & (MARKS - 1)
-            if met[mark]:
-                known[word] = value
-            else:
-                met[mark] = 1
+            known.update(zip(some, self.encode(some), strict=True))
         for words, values, gaps in zip(texts, found, partly, strict=True):
-            if gaps:
-                values = [
-                    encoded[x] if value is None else value
-                    for x, value in zip(words, values, strict=True)
-                ]
-            yield b"".join(values)
+            yield b"".join(map(known.__getitem__, words) if gaps else values)
