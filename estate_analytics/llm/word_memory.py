@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 # Words remembered before the memory starts afresh, about 180 bytes each.
-REMEMBERED = 400_000
+REMEMBERED = 700_000
 # Words handed to the encoder at once.
 TOGETHER = 1024
 
