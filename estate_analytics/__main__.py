@@ -37,7 +37,7 @@ JOBS = {
                   "unreadable_archives", "season_releases", "landed_records", "release_changes",
                   "record_history"]),
         (sales, ["re_reported_sales", "district_price_trend", "comparable_sales", "price_estimates"]),
-        (streams, ["archive_stream_ingest", "search_request_stream"]),
+        (streams, ["archive_stream_ingest", "search_request_stream", "search_alerts"]),
     ]
     for name in names
 }
