@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,13 +17,14 @@ from estate_analytics.workspace import broadcast_if_small
 MAX_BROADCAST_FILES = 1_000_000
 
 
-def latest_reports(rows: DataFrame, landed: DataFrame) -> DataFrame:
+def latest_reports(rows: DataFrame, landed: DataFrame, columns: Sequence[str] = LAND_ROW_COLUMNS) -> DataFrame:
     """One row per sale: its latest report, the number of reports and the first price.
 
     Records of a city with one serial number report one sale; a record without
     a serial number is a sale of its own.  Reports follow each other by the
     landing time of their file (``landed``; unlisted files first), then by file
-    and line.  Rows repeated at one file and line count once.
+    and line.  Rows repeated at one file and line count once.  Of the latest
+    report only ``columns`` are kept; fewer of them move less data.
     """
     times = landed.groupBy("source_file").agg(F.max("modification_time").alias("_landed"))
     records = drop_label_rows(rows).select(*LAND_ROW_COLUMNS).dropDuplicates(["source_file", "line_no"])
@@ -33,7 +36,7 @@ def latest_reports(rows: DataFrame, landed: DataFrame) -> DataFrame:
         records.withColumns({"city_code": city_code_of("source_file", upper=False), "_own": own})
         .groupBy("city_code", "serial_no", "_own")
         .agg(
-            F.max_by(F.struct(*LAND_ROW_COLUMNS), order).alias("_latest"),
+            F.max_by(F.struct(*columns), order).alias("_latest"),
             F.count(F.lit(1)).alias("reports"),
             F.min_by("total_price", order).alias("first_price"),
         )

@@ -49,7 +49,8 @@ DISTRICT_PRICE_TREND_SQL = (
 
 def comparable_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five most comparable earlier sales of every sale, with their prices."""
-    return comparables.comparable_sales(re_reported_sales(spark, tables_dir))
+    rows, landed = (read_table(spark, tables_dir, name) for name in ("land_rows", "land_files"))
+    return comparables.comparable_sales(sales.latest_reports(rows, landed, comparables.COLUMNS))
 
 
 _AREA = (

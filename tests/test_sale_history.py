@@ -32,6 +32,25 @@ def test_narrow_search_finds_the_same_comparables(spark):
     assert assert_same_rows(narrow, sales.COMPARABLE_SALES_SQL, tables("sf0.01")) > 0
 
 
+def test_dense_sales_are_not_paired_up(spark):
+    """Made-up sales of one district whose areas all lie within a few square centimetres."""
+    area = F.concat(F.lit("100.0000"), F.lpad((F.col("id") * 7919 % 5000).cast("string"), 4, "0"))
+    day = F.concat(F.lit("10805"), F.lpad((F.col("id") % 20 + 1).cast("string"), 2, "0"))
+    made_up = spark.range(5000).select(
+        F.lit("f").alias("source_file"), F.col("id").alias("line_no"), day.alias("roc_date"), area.alias("building_area"),
+        *[F.lit("1").alias(name) for name in ("city_code", "district", "building_state", "unit_price")],
+    )
+    found = comparables.comparable_sales(made_up)
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    got = defaultdict(list)
+    for row in found.orderBy("line_no", "rank").collect():
+        got[row.line_no].append(row.comparable_line)
+    for i in range(0, 5000, 97):
+        earlier = [j for j in range(5000) if j % 20 < i % 20]
+        earlier.sort(key=lambda j: (abs(i * 7919 % 5000 - j * 7919 % 5000), -(j % 20), j))
+        assert got[i] == earlier[:5]
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_price_estimates_beat_the_median(spark, scale):
     rows = sales.price_estimates(spark, tables(scale)).collect()
