@@ -106,17 +106,22 @@ def unanswered_searches(requests: DataFrame, rows: DataFrame) -> DataFrame:
     return furthest.filter("passed < 3").select(*SEARCH_KEYS, reason.alias("reason"), "requests")
 
 
+def counted_positions(positions: DataFrame) -> DataFrame:
+    """Each position once, with ``copies``, the number of its rows; rows at one position are copies."""
+    return positions.groupBy(*positions.columns).agg(F.count(F.lit(1)).alias("copies"))
+
+
 def match_searches(searches: DataFrame, positions: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Join searches to positions: equal district and floor label, then the type test.
 
     The equality keys drive a hash join; the wildcard test runs on the pairs.
-    One row per search and matched position with ``copies``, the number of
-    rows at that position.  Searches are broadcast when a count proves them
-    small; otherwise both sides shuffle on (district, label) and adaptive
-    execution splits skewed keys.  Columns named in ``carry`` (one value per
-    search) pass through to the result.
+    ``positions`` come from :func:`counted_positions`, so the matches, far more
+    than the positions, are passed on as they are found and never grouped.
+    Searches are broadcast when a count proves them small; otherwise both sides
+    shuffle on (district, label) and adaptive execution splits skewed keys.
+    Columns named in ``carry`` (one value per search) pass through to the result.
     """
-    return join_searches(searches, positions).groupBy(*SEARCH_KEYS, *carry, *POSITION).agg(F.count(F.lit(1)).alias("copies"))
+    return join_searches(searches, positions).select(*SEARCH_KEYS, *carry, *POSITION, "copies")
 
 
 def answer_searches(requests: DataFrame, rows: DataFrame) -> DataFrame:
@@ -126,5 +131,5 @@ def answer_searches(requests: DataFrame, rows: DataFrame) -> DataFrame:
     check and the join read them instead of aggregating the log twice.
     """
     searches = materialize(distinct_searches(requests), "distinct-searches")
-    matched = match_searches(searches, searchable_positions(rows), carry=("requests",))
+    matched = match_searches(searches, counted_positions(searchable_positions(rows)), carry=("requests",))
     return matched.select(*SEARCH_KEYS, *POSITION, "copies", "requests")

@@ -21,14 +21,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from estate_analytics.functions.numerals import floor_label
-from estate_analytics.operators.search import POSITION, SEARCH_KEYS, match_searches, searchable_positions
+from estate_analytics.operators.search import (
+    POSITION,
+    SEARCH_KEYS,
+    counted_positions,
+    match_searches,
+    searchable_positions,
+)
 from estate_analytics.streaming.progress import read_log, write_batch_log
 
 KEY_SCHEMA = "area_name string, building_type string, floors bigint"
 COUNT_SCHEMA = f"{KEY_SCHEMA}, requests bigint"
 MATCH_SCHEMA = f"{KEY_SCHEMA}, source_file string, line_no bigint, copies bigint"
 POSITION_SCHEMA = (
-    "source_file string, line_no bigint, total_floors string, building_state string, district string"
+    "source_file string, line_no bigint, total_floors string, building_state string, copies bigint, district string"
 )
 
 
@@ -45,7 +51,7 @@ def _drop_local_copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
 def layout(root: str) -> dict[str, str]:
     return {
         "positions": f"{root}/positions",
-        "ready": f"{root}/ready",
+        "ready": f"{root}/counted",
         "counts": f"{root}/counts",
         "matches": f"{root}/matches",
         "checkpoint": f"{root}/checkpoint",
@@ -55,10 +61,11 @@ def layout(root: str) -> dict[str, str]:
 def write_positions(rows: DataFrame, root: str) -> None:
     """Write the searchable positions once, partitioned by district.
 
-    A row in the table ``ready`` follows when they are complete, so what a
+    A row in the table ``counted`` follows when they are complete, so what a
     stopped write leaves behind is never taken for the whole table.
     """
-    positions = searchable_positions(rows).select(*POSITION, "total_floors", "building_state", "district")
+    positions = counted_positions(searchable_positions(rows))
+    positions = positions.select(*POSITION, "total_floors", "building_state", "copies", "district")
     (
         positions.hint("rebalance", "district")
         .write.mode("overwrite")

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 
+from estate_analytics.operators import search as matching
 from estate_analytics.plans import search, streams
 from estate_analytics.sinks import write_parts
 from estate_analytics.streaming import archive_ingest, search_answers
+from estate_analytics.workspace import materialize
 from tests.conftest import tables
 
 
@@ -54,3 +56,15 @@ def test_part_without_documents_leaves_no_old_lines(spark, scratch):
     write_parts(both, scratch)
     assert set(write_parts(both.filter("part = 1"), scratch)) == {1}
     assert spark.read.text(f"{scratch}/result-part2").isEmpty()
+
+
+def test_matches_are_passed_on_ungrouped(spark):
+    """Made-up records, one of them read twice."""
+    kind = "source_file string, line_no long, district string, total_floors string, building_state string"
+    rows = spark.createDataFrame([("f", 3, "d", "l", "ab"), ("f", 3, "d", "l", "ab"), ("f", 4, "d", "l", "b")], kind)
+    asked = "area_name string, building_type string, floors long, label string"
+    searches = spark.createDataFrame([("d", "a", 1, "l"), ("d", "b", 1, "l")], asked)
+    positions = materialize(matching.counted_positions(rows), "positions")
+    found = matching.match_searches(searches, positions)
+    assert "Aggregate" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.building_type, r.line_no, r.copies) for r in found.collect()) == [("a", 3, 2), ("b", 3, 2), ("b", 4, 1)]
