@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from estate_analytics.schema import RECORD_COLUMNS
-from estate_analytics.workspace import broadcast_if_small
+from estate_analytics.workspace import broadcast_if_small, materialize
 
 RELEASE = ["season", "city_code", "path"]
 PAIR = ["season", "city_code", "old_path", "new_path"]
@@ -45,7 +45,11 @@ def release_changes(releases: DataFrame, records: DataFrame) -> DataFrame:
     same = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in RELEASE]
     joined = records.join(pairs, same).select(*PAIR, "is_new", *RECORD_COLUMNS)
     in_new, in_old = F.max("is_new").alias("in_new"), F.max(~F.col("is_new")).alias("in_old")
-    distinct = joined.groupBy(*PAIR, *RECORD_COLUMNS).agg(in_new, in_old)
+    distinct = materialize(joined.groupBy(*PAIR, *RECORD_COLUMNS).agg(in_new, in_old), "compared-records")
+    # Most records stay as they were; only serial numbers with a difference are taken apart.
+    touched = distinct.filter("in_new != in_old").select(*[F.col(c).alias(f"_{c}") for c in (*PAIR, "serial_no")])
+    alike = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in (*PAIR, "serial_no")]
+    distinct = distinct.join(touched.distinct(), alike, "left_semi")
     # One entry per column value, and one without a column for the record itself.
     record = F.to_json(F.struct(*RECORD_COLUMNS))
     entries = [F.struct(F.lit(None).cast("int").alias("column"), record.alias("value"))]

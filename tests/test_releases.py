@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import duckdb
 import pytest
 
+from estate_analytics.operators import changes
 from estate_analytics.plans import ingest, search
 from estate_analytics.schema import CITY_NAMES, HEADER_COLUMNS, RECORD_COLUMNS, SALE_MEMBER_GLOB
 from estate_analytics.sources import store
@@ -140,3 +141,20 @@ def test_slice_of_an_existing_store_writes_nothing(spark, scratch):
     sliced = ingest.season_slice(spark, tables("sf0.01"), (season,), ("A", "F"), root)
     assert rows_of(sliced) == rows_of(rows.filter(f"season = '{season}' AND city_code IN ('A', 'F')"))
     assert files == sorted(os.path.join(d, f) for d, _, names in os.walk(root) for f in names)
+
+
+def test_unchanged_serials_are_not_taken_apart(spark):
+    """Made-up records of two releases: a stays, b and the one without a serial change, c is new."""
+    def record(path, serial, note):
+        given = {"serial_no": serial, "note": note}
+        return ("108S1", "A", path, *[given.get(c, "x") for c in RECORD_COLUMNS])
+
+    old = [record("p1", serial, "1") for serial in ("a", "b", None)]
+    new = [record("p2", *pair) for pair in (("a", "1"), ("b", "2"), (None, "2"), ("c", "1"))]
+    names = ", ".join(f"{c} string" for c in ("season", "city_code", "path", *RECORD_COLUMNS))
+    releases = [("108S1", "A", "p1", 1), ("108S1", "A", "p2", 2)]
+    releases = spark.createDataFrame(releases, "season string, city_code string, path string, modification_time long")
+    found = changes.release_changes(releases, spark.createDataFrame(old + new, names))
+    assert "LeftSemi" in found._jdf.queryExecution().executedPlan().toString()
+    got = {r.serial_no: (r.change, r.changed_columns) for r in found.collect()}
+    assert got == {"b": ("changed", ["note"]), None: ("changed", ["note"]), "c": ("added", None)}
