@@ -98,8 +98,12 @@ def start_search_alerts(
         new_places = reports.filter(F.col("batch_id") == batch_id).select(*POSITION).distinct()
         first = materialize(first_reports(reports), "first-reports")
         of_searches = matching_alerts(known.join(new_searches, SEARCH_KEYS, "left_semi"), first)
-        of_sales = matching_alerts(known, first.join(new_places, POSITION, "left_semi"))
-        write_batch_log(of_searches.unionByName(of_sales).distinct(), f"{root}/alerts", batch_id)
+        # New searches have met all sales by now, so new sales are left to the others.
+        others = known.join(new_searches, SEARCH_KEYS, "left_anti")
+        if not others.isEmpty():
+            of_sales = matching_alerts(others, first.join(new_places, POSITION, "left_semi"))
+            of_searches = of_searches.unionByName(of_sales)
+        write_batch_log(of_searches, f"{root}/alerts", batch_id)
 
     request = F.struct(*REQUEST).alias("request")
     record = F.struct(*POSITION, "serial_no", *TESTED).alias("record")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from estate_analytics.plans import streams
+from estate_analytics.streaming import search_alerts
 from tests.compare import assert_same_rows
 from tests.conftest import tables
 
@@ -27,3 +28,13 @@ def test_alerts_of_parts_arriving_in_any_order(spark, scratch):
         found = streams.search_alerts(spark, scratch, f"{scratch}/root")
     assert assert_same_rows(found, streams.SEARCH_ALERTS_SQL, source) > 0
     assert assert_same_rows(streams.search_alerts(spark, scratch, f"{scratch}/root"), streams.SEARCH_ALERTS_SQL, source) > 0
+
+
+def test_new_searches_and_sales_meet_once(spark, scratch, monkeypatch):
+    """Where a batch brings new searches only, its sales are not matched a second time."""
+    calls = []
+    matching = search_alerts.matching_alerts
+    monkeypatch.setattr(search_alerts, "matching_alerts", lambda *both: calls.append(1) or matching(*both))
+    found = streams.search_alerts(spark, tables("sf0.001"), f"{scratch}/root")
+    assert_same_rows(found, streams.SEARCH_ALERTS_SQL, tables("sf0.001"))
+    assert len(calls) == 1
