@@ -120,7 +120,7 @@ def test_command_line_runs_a_job(spark, scratch):
     from estate_analytics.__main__ import JOBS, main
     from tests.conftest import tables
 
-    assert "city_timeline_report" in JOBS and len(JOBS) == 43
+    assert "city_timeline_report" in JOBS and len(JOBS) == 48
     out = os.path.join(scratch, "events")
     main(["high_rise_events", tables("sf0.001"), "--output", out, "--shuffle-partitions", "8"])
     assert spark.read.parquet(out).count() == events.high_rise_events(
