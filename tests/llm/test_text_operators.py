@@ -246,6 +246,26 @@ def test_languages_and_toxicity(spark, nothing):
     assert labels.isEmpty()
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    """Words made up here; each rare one is met in three texts only, always with the same label."""
+    rng = random.Random(2)
+    rare = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(5_000)]
+    common = ["so", "they", "went", "home", "and", "slept"]
+
+    def text(word: str) -> str:
+        words = rng.choices(common, k=5)
+        words[rng.randrange(5)] = word
+        return " ".join(words)
+
+    rows = [(3 * i + j, text(x), "aa", i % 2) for i, x in enumerate(rare) for j in range(3)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    unseen = spark.createDataFrame([(i, text(x)) for i, x in enumerate(rare)], "doc_id long, text string")
+    model = toxicity.learn_toxicity(df.drop("toxic"), df.select("doc_id", "toxic"))
+    scores = toxicity.score_toxicity(unseen, model).collect()
+    right = sum((x.score >= 0.5) == (x.doc_id % 2 == 1) for x in scores)
+    assert right >= 0.95 * len(rare), right / len(rare)
+
+
 def test_main_text(spark):
     page = (
         "<html><body><nav><a href=/>Home</a></nav><div class='cookie-notice'>We use cookies</div>"
