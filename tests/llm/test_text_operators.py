@@ -10,6 +10,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from estate_analytics.llm import (
@@ -169,6 +170,22 @@ def test_packing(documents, nothing):
     assert packing.pack(packing.token_pieces(nothing, path, 256, 1), 256).isEmpty()
 
 
+def test_letters_are_encoded_once_for_all_words_that_share_them():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, coder = Tokenizer.from_file(path), packing.WordIds(path)
+    asked = []
+    encode = coder.memory.encode
+    coder.memory.encode = lambda words: asked.extend(words) or encode(words)
+    # Made up for this test.
+    texts = ["Élan élan, ÉLAN!! élan", None, "(élan élan's élan's, élan'", "élan,\nélan!! Élan"]
+    for text, ids in zip(texts, coder.encode(pa.array(texts)), strict=True):
+        expected = tokenizer.encode(text or "", add_special_tokens=False).ids
+        assert np.frombuffer(ids, "<u4").tolist() == expected
+    assert sorted(asked) == sorted(["élan", ",", "!!", "(élan", "élan's", "élan's,", "élan'"])
+
+
 def _assert_gapless(rows, capacity: int) -> int:
     """Number of sequences, none too long and each without gaps or overlaps."""
     ends: Counter = Counter()
